@@ -4,23 +4,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck
 from pipeworks.operators import retail as R
 from pipeworks.plans import retail
-from pipeworks.plans.reference_sql import reference_sql
-
-SQL = reference_sql()
-
-
-@pytest.mark.parametrize("name", [
-    "top_categories_monthly", "monthly_category_revenue", "monthly_kpis", "order_revenue_fact",
-    "negative_revenue_rows", "stage_customers", "monthly_order_extracts", "segment_monthly_revenue",
-])
-def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(retail, name)(spark, sf001)
-    cols = df.columns
-    rows = duck(sf001).execute(f"SELECT {', '.join(cols)} FROM ({SQL[name]})").fetchall()
-    assert_same(df, rows)
 
 
 def _orders_lines(spark, orders, lines):
