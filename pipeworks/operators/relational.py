@@ -71,3 +71,13 @@ def trailing_days(df: DataFrame, date_col: str, days: int = 30) -> DataFrame:
     if top is None:
         return df.limit(0)
     return df.where(F.col(date_col) >= F.date_sub(F.lit(top), days - 1))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    Beyond the bound the planner keeps its shuffle join, so a side that grows with the
+    data is never shipped whole to every executor.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df
