@@ -133,8 +133,11 @@ def train_isolation_forest(rows: DataFrame, n_rows: int, n_slots: int, trees: in
     psi = min(sample_size, n_rows)
     draw = min(1.0, 2.0 * psi / max(1, n_rows)) if n_rows > 2 * psi else 1.0
     limit = int(draw * 2**31)
-    key = lambda t: F.pmod(F.xxhash64(F.lit(seed), t, F.col("txn_id")), F.lit(2**31))
-    picked = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: key(t) < F.lit(limit))
+
+    def drawn(t):
+        return F.pmod(F.xxhash64(F.lit(seed), t, F.col("txn_id")), F.lit(2**31)) < F.lit(limit)
+
+    picked = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)
     pairs = (rows.select("txn_id", "slots", AMOUNT, F.explode(picked).alias("tree_id"))
              .withColumn("_key", F.xxhash64(F.lit(seed + 1), F.col("tree_id"), F.col("txn_id"))))
     return pairs.groupBy("tree_id").applyInPandas(forest_trainer(psi, n_slots, seed), NODE_SCHEMA)

@@ -40,9 +40,35 @@ def _norm(v, places):
     return v
 
 
+def _plain(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def normalise(rows, places=6):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    out = [tuple(_plain(v) for v in r) for r in rows]
+
+    def key(r):
+        return tuple((x is None, str(_norm(x, places))) for x in r)
+
+    return sorted(out, key=key)
 
 
 def assert_same(spark_df, duck_rows, places=6):
@@ -50,4 +76,4 @@ def assert_same(spark_df, duck_rows, places=6):
     want = normalise(duck_rows, places)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"
