@@ -119,14 +119,12 @@ def order_revenue_fact(orders: DataFrame, lines: DataFrame, products: DataFrame)
     it runs on the join's partitioning without another shuffle.
     """
     enriched = enrich_order_lines(orders, lines, products)
+    # Order attributes depend on order_id alone: as grouping keys they keep the
+    # aggregate a hash aggregate (no string buffers) on the same partitioning.
     return (
-        enriched.groupBy("order_id", "category", "brand")
+        enriched.groupBy("order_id", "category", "brand", "order_date", F.col("month").alias("order_month"),
+                         "customer_id", "channel", "status")
         .agg(
-            F.first("order_date").alias("order_date"),
-            F.first("month").alias("order_month"),
-            F.first("customer_id").alias("customer_id"),
-            F.first("channel").alias("channel"),
-            F.first("status").alias("status"),
             F.sum("net").cast(EXACT).alias("net_revenue"),
             F.sum("cost").cast(MONEY).alias("cogs"),
             F.sum("quantity").cast("bigint").alias("units"),
@@ -149,10 +147,9 @@ def monthly_category_revenue(orders: DataFrame, lines: DataFrame, products: Data
     enriched = enrich_order_lines(orders, lines, products)
     # First per (order, month, category): runs on the order_id partitioning, and turns
     # the distinct-order count into a plain count of much smaller rows.
-    per_order = enriched.groupBy("order_id", "month", "category").agg(
+    per_order = enriched.groupBy("order_id", "month", "category", "status").agg(
         F.sum("net").alias("net"),
         F.sum("cost").alias("cost"),
-        F.first("status").alias("status"),
     )
     return per_order.groupBy("month", "category").agg(
         F.sum("net").cast(EXACT).alias("net_revenue"),
@@ -186,10 +183,7 @@ def top_categories_monthly(category_revenue: DataFrame, k: int = 5) -> DataFrame
 def monthly_kpis(orders: DataFrame, lines: DataFrame, dedup: bool = True) -> DataFrame:
     """Monthly orders, active customers, revenue, margin, refunds and average order value."""
     enriched = enrich_order_lines(orders, lines, None, dedup=dedup)
-    per_order = enriched.groupBy("order_id").agg(
-        F.first("month").alias("month"),
-        F.first("customer_id").alias("customer_id"),
-        F.first("status").alias("status"),
+    per_order = enriched.groupBy("order_id", "month", "customer_id", "status").agg(
         F.sum("net").alias("net"),
         F.sum("cost").alias("cost"),
     )

@@ -193,11 +193,7 @@ def current_customer_dimension(spark: SparkSession, table_dir: str) -> DataFrame
 def segment_revenue(orders: DataFrame, lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Net revenue, orders and customers per (month, current segment)."""
     enriched = R.enrich_order_lines(orders, lines, None)
-    per_order = enriched.groupBy("order_id").agg(
-        F.first("month").alias("month"),
-        F.first("customer_id").alias("customer_id"),
-        F.sum("net").alias("net"),
-    )
+    per_order = enriched.groupBy("order_id", "month", "customer_id").agg(F.sum("net").alias("net"))
     current = dim.where("is_current").select("customer_id", "segment")
     return (
         per_order.join(current, "customer_id", "left")
