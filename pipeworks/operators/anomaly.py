@@ -126,19 +126,21 @@ def train_isolation_forest(rows: DataFrame, n_rows: int, n_slots: int, trees: in
                            sample_size: int = 256, seed: int = 42) -> DataFrame:
     """Fit the forest; returns its node table.
 
-    Each tree's sample is the ψ rows with the smallest seeded hash among its candidates.
-    Candidates are drawn per (tree, row) with probability about 2ψ / n inside one
-    expression, so only the drawn pairs are materialised, never rows × trees.
+    First a pool of at most 4·trees·ψ rows is kept by a seeded hash of the id (a plain
+    filter, so the work beyond it does not grow with the table). Each (tree, pool row)
+    pair is then drawn with probability about 2ψ / pool size, and each tree's sample is
+    the ψ drawn rows with the smallest seeded hash.
     """
     psi = min(sample_size, n_rows)
-    draw = min(1.0, 2.0 * psi / max(1, n_rows)) if n_rows > 2 * psi else 1.0
+    pool_size = min(n_rows, 4 * trees * psi)
+    pool = rows
+    if pool_size < n_rows:
+        pool = rows.where(F.pmod(F.xxhash64(F.lit(seed), F.lit("pool"), F.col("txn_id")), F.lit(n_rows))
+                          < F.lit(pool_size))
+    draw = min(1.0, 2.0 * psi / max(1, pool_size)) if pool_size > 2 * psi else 1.0
     limit = int(draw * 2**31)
-
-    def drawn(t):
-        return F.pmod(F.xxhash64(F.lit(seed), t, F.col("txn_id")), F.lit(2**31)) < F.lit(limit)
-
-    picked = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), drawn)
-    pairs = (rows.select("txn_id", "slots", AMOUNT, F.explode(picked).alias("tree_id"))
+    pairs = (pool.select("txn_id", "slots", AMOUNT, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"))
+             .where(F.pmod(F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("txn_id")), F.lit(2**31)) < F.lit(limit))
              .withColumn("_key", F.xxhash64(F.lit(seed + 1), F.col("tree_id"), F.col("txn_id"))))
     return pairs.groupBy("tree_id").applyInPandas(forest_trainer(psi, n_slots, seed), NODE_SCHEMA)
 
@@ -187,6 +189,10 @@ def score_with_forest(rows: DataFrame, nodes: pd.DataFrame, psi: int, offset: fl
     shipped to every task with the function.
     """
     schema = rows.drop("slots").schema.add("normality", "double")
+    # Scoring is CPU-bound Python: a small input file must not leave it to one task.
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
     return rows.mapInPandas(forest_scorer(nodes, psi, offset, amount_feature), schema)
 
 
