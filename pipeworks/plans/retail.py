@@ -144,13 +144,15 @@ def customer_scd2_initial(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def apply_extract(spark: SparkSession, dim_dir: str, snapshot: DataFrame,
-                  as_of: dt.date) -> DataFrame:
+                  as_of: dt.date, prior: str | None = None) -> DataFrame:
     """Merge one extract into the dimension stored under ``dim_dir``.
 
     Each apply writes a new snapshot folder ``v=<as_of>``; readers take the newest.
     A missing dimension counts as empty; re-applying an extract writes the same rows.
+    ``prior`` names the snapshot to merge into when the caller knows it.
     """
-    prior = latest_dimension_path(spark, dim_dir, before=as_of)
+    if prior is None:
+        prior = latest_dimension_path(spark, dim_dir, before=as_of)
     target = (spark.read.parquet(prior) if prior
               else spark.createDataFrame([], S.DIM_SCHEMA))
     merged = S.scd2_merge(target, snapshot, F.lit(as_of).cast("timestamp"))
@@ -174,9 +176,11 @@ def build_customer_dimension(spark: SparkSession, table_dir: str, dim_dir: str)
     extracts = staged_extracts(spark, table_dir)
     dates = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
     dim = spark.createDataFrame([], S.DIM_SCHEMA)
+    prior = latest_dimension_path(spark, dim_dir, before=dates[0]) if dates else None
     for d in dates:
         snapshot = extracts.where(F.col("extract_date") == F.lit(d)).drop("extract_date")
-        dim = apply_extract(spark, dim_dir, snapshot, d)
+        dim = apply_extract(spark, dim_dir, snapshot, d, prior)
+        prior = f"{dim_dir}/v={d.isoformat()}"
     return dim
 
 
