@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipeworks.llm import decontamination, minhash, mixing, sharding, toxicity
+from pipeworks.llm import chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, repeated_passages, sharding, toxicity
 from pipeworks.sources.tables import read_table
 
 SHARDS = 8
@@ -60,3 +60,40 @@ def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = read_table(spark, table_dir, "documents")
     leaks = docs.select("doc_id", F.explode(decontamination.leaked_items(indexes, F.col("text"))).alias("leak"))
     return leaks.select("doc_id", "leak.*")
+
+
+def transcript_digests(conversations: DataFrame) -> DataFrame:
+    """``conversations`` (conv_id, turn, role, text) formatted, and what the result reads back as.
+
+    Every row is a message of its own, also where turn numbers repeat.
+    """
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    events = conversations.select(
+        F.col("conv_id").alias("conversation"),
+        place.alias("sequence"),
+        place.alias("message"),
+        F.lit("message").alias("kind"),
+        "role",
+        "text",
+    )
+    formatted = chat.transcripts(events)
+    digest = chat.transcript_digest(F.col("formatted"), F.col("loss_spans")).alias("digest")
+    return formatted.select(F.col("conversation").alias("conv_id"), digest).select("conv_id", "digest.*")
+
+
+def license_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's licence statements."""
+    docs = read_table(spark, table_dir, "documents")
+    return docs.select("doc_id", licenses.license_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def embedding_classes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies; the first of each component is kept."""
+    found = embeddings.embedding_links(read_table(spark, table_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    left = repeated_passages.without_repeats(read_table(spark, table_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

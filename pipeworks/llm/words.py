@@ -27,7 +27,7 @@ HASHED_AT_ONCE = 1 << 12
 SLICE_BYTES = 1 << 18
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -87,7 +87,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.empty(len(starts), np.uint64)
     steps = range(0, len(starts), HASHED_AT_ONCE)
     longest = max((stops[lo : lo + HASHED_AT_ONCE][-1] - starts[lo] for lo in steps), default=1)
-    up, down = _powers(BASE, longest), _powers(BASE_INVERSE, longest)
+    up, down = powers(BASE, longest), powers(BASE_INVERSE, longest)
     for lo in steps:
         a, b = starts[lo : lo + HASHED_AT_ONCE], stops[lo : lo + HASHED_AT_ONCE]
         n = b[-1] - a[0]
