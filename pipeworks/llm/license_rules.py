@@ -42,25 +42,25 @@ LATER = r"(?: or(?: at your option)?(?: any)? later(?: version)?)"
 
 #: label, keyword, pattern.
 NAMED = [
-    ("agpl-3.0-or-later", "affero", rf"affero general public{V}3(?: 0)?{LATER}"),
-    ("agpl-3.0", "affero", rf"affero general public{V}3(?: 0)?"),
-    ("agpl-1.0", "affero", rf"affero general public{V}1(?: 0)?"),
+    ("agpl-3.0-or-later", "affero", rf"(?:gnu )?affero general public{V}3(?: 0)?{LATER}"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public{V}3(?: 0)?"),
+    ("agpl-1.0", "affero", rf"(?:gnu )?affero general public{V}1(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
     ("agpl", "agpl", r"(?:gnu )?agpl"),
-    ("lgpl-3.0-or-later", "lesser", rf"lesser general public{V}3(?: 0)?{LATER}"),
-    ("lgpl-3.0", "lesser", rf"lesser general public{V}3(?: 0)?"),
-    ("lgpl-2.1-or-later", "lesser", rf"lesser general public{V}2 1{LATER}"),
-    ("lgpl-2.1", "lesser", rf"lesser general public{V}2 1"),
-    ("lgpl-2.0", "library general", rf"library general public{V}2(?: 0)?"),
+    ("lgpl-3.0-or-later", "lesser", rf"(?:gnu )?lesser general public{V}3(?: 0)?{LATER}"),
+    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public{V}3(?: 0)?"),
+    ("lgpl-2.1-or-later", "lesser", rf"(?:gnu )?lesser general public{V}2 1{LATER}"),
+    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public{V}2 1"),
+    ("lgpl-2.0", "library general", rf"(?:gnu )?library general public{V}2(?: 0)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("lgpl", "library general", r"(?:gnu )?library general public license"),
     ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
-    ("gpl-3.0-or-later", "general public", rf"general public{V}3(?: 0)?{LATER}"),
+    ("gpl-3.0-or-later", "general public", rf"(?:gnu )?general public{V}3(?: 0)?{LATER}"),
     ("gpl-3.0", "general public", rf"(?:gnu )?general public{V}3(?: 0)?"),
-    ("gpl-2.0-or-later", "general public", rf"general public{V}2(?: 0)?{LATER}"),
+    ("gpl-2.0-or-later", "general public", rf"(?:gnu )?general public{V}2(?: 0)?{LATER}"),
     ("gpl-2.0", "general public", rf"(?:gnu )?general public{V}2(?: 0)?"),
     ("gpl-1.0", "general public", rf"(?:gnu )?general public{V}1(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?"),

@@ -122,13 +122,20 @@ def mixing_plan(
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
-    """``docs`` with its source's ``source_size`` and ``target`` and its own ``copies``.
+    """Rows (row, source_size, target, n_copies): each row of ``docs`` as a struct, and its share.
 
     Texts stay where they are: the plan has a row per source, and a document's copies follow
     from its own rank. A row with a null ``doc_id`` is drawn like any other.
     """
     preference = F.lit(1.0) if preference is None else preference
-    own = F.col("copies") + (rank(F.col("d.doc_id"), preference, seed) <= F.col("last_rank")).cast("int")
-    own = own + F.coalesce(F.col("d.doc_id") == F.col("filler"), F.lit(False)).cast("int")
+    drawn = rank(F.col("d.doc_id"), preference, seed) <= F.col("p.last_rank")
+    fills = F.coalesce(F.col("d.doc_id") == F.col("p.filler"), F.lit(False))
+    own = F.col("p.copies") + drawn.cast("int") + fills.cast("int")
     joined = docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-    return joined.select("d.*", F.col("p.source_size"), F.col("p.target"), own.alias("n_copies"))
+    return joined.select(F.struct("d.*").alias("row"), "p.source_size", "p.target", own.alias("n_copies"))
+
+
+def mixture(docs: DataFrame, plan: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
+    """The rows of ``docs`` that the plan takes; one taken twice appears twice."""
+    mixed = with_copies(docs, plan, preference, seed)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n_copies")))).select("row.*")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipeworks.llm import chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, repeated_passages, sharding, toxicity
+from pipeworks.llm import chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, personal_data, repeated_passages, sharding, toxicity
 from pipeworks.sources.tables import read_table
 
 SHARDS = 8
@@ -48,9 +48,9 @@ def source_mixture(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's words and how many of them a mixture of sources by weight takes."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.with_copies(docs, mixing.mixing_plan(docs))
-    size = mixing.n_words(F.col("text"))
+    size = mixing.n_words(F.col("row.text"))
     return mixed.select(
-        "doc_id", size.alias("size"), "source_size", "target", (size * F.col("n_copies")).alias("taken")
+        "row.doc_id", size.alias("size"), "source_size", "target", (size * F.col("n_copies")).alias("taken")
     )
 
 
@@ -97,3 +97,21 @@ def repeated_passage_removal(spark: SparkSession, table_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur more than once."""
     left = repeated_passages.without_repeats(read_table(spark, table_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's personal data, and the words near it that disclose it."""
+    found = personal_data.find_personal_data(read_table(spark, table_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
+        listed(F.concat("spans", "terms")).alias("spans"),
+    )

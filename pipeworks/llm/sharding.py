@@ -39,15 +39,18 @@ def shard_rows(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
     Rows are numbered by key within hashed pieces of a shard, and the pieces' sizes are
     summed up, so no task numbers a whole shard. Rows with equal keys lie side by side in
-    the order of their other columns; equal rows are interchangeable.
+    the order of their other columns; equal rows are interchangeable. Columns of ``rows``
+    that are named ``shard`` or ``slot`` are replaced.
     """
-    sharded = stored(rows.withColumn("shard", jump_hash(F.col(key), shards)), "sharded")
-    pieces = max(1, -(-sharded.count() // (ROWS_PER_PIECE * shards)))
-    sharded = sharded.withColumn("_piece", F.pmod(F.xxhash64(key, F.lit(1)), F.lit(pieces)))
-    before = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sharded.groupBy("shard", "_piece").agg(F.count("*").alias("_n"))
-    offsets = offsets.select("shard", "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_from"))
-    within = Window.partitionBy("shard", "_piece").orderBy(key, *(c for c in rows.columns if c != key))
-    numbered = sharded.withColumn("slot", F.row_number().over(within).cast("long") - 1)
-    numbered = numbered.join(offsets, ["shard", "_piece"])
-    return numbered.withColumn("slot", F.col("slot") + F.col("_from")).drop("_piece", "_from")
+    row = F.struct(*(f"`{c}`" for c in rows.columns if c not in ("shard", "slot")))
+    placed = rows.select(row.alias("row"), F.col(key).alias("key"), jump_hash(F.col(key), shards).alias("shard"))
+    placed = stored(placed, "sharded")
+    pieces = max(1, -(-placed.count() // (ROWS_PER_PIECE * shards)))
+    placed = placed.withColumn("piece", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(pieces)))
+    before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("shard", "piece").agg(F.count("*").alias("n"))
+    sizes = sizes.select("shard", "piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy("shard", "piece").orderBy("key", "row")
+    numbered = placed.withColumn("place", F.row_number().over(within).cast("long") - 1)
+    numbered = numbered.join(sizes, ["shard", "piece"])
+    return numbered.select("row.*", "shard", (F.col("place") + F.col("first")).alias("slot"))

@@ -87,6 +87,8 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = np.split(own, np.searchsorted(own >> FEATURE_BITS, np.arange(1, n_texts)))
             constant = 1 << FEATURE_BITS
             features += [np.append(x & (constant - 1), constant).astype(np.int32) for x in parts]
+    if not features:
+        return
     seen = np.zeros(1 + (1 << FEATURE_BITS), np.int64)
     for slots in features:
         seen[slots] += 1

@@ -108,7 +108,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     out = np.zeros(len(words), np.uint64)
     for j in range(size):
         shifted = np.zeros(len(words), np.uint64)
-        shifted[: len(words) - j] = words[j:]
+        shifted[: max(0, len(words) - j)] = words[j:]
         shifted[at + j >= stop] = 0
         out = out * np.uint64(BASE) + shifted
     runs = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
