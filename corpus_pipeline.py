@@ -39,14 +39,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Take each source up to its target weight; a document taken twice appears twice."""
-    mixed = mixing.with_copies(docs, mixing.mixing_plan(docs))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies")))
-    columns = [mixed[f"`{c}`"] for c in docs.columns]
-    return mixed.select(*columns, copies.alias("_copy")).drop("_copy")
+    return mixing.mixture(docs, mixing.mixing_plan(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Add the shard of each document, which its ``doc_id`` alone decides."""
+    """Add each document's ``shard`` (in place of a column so named); its ``doc_id`` decides it."""
     return docs.withColumn("shard", sharding.jump_hash(F.col("doc_id"), SHARDS))
 
 
