@@ -10,7 +10,7 @@ are compared by bucket refinement, on a sample of them that misses no repeat:
    far as a string that picked it can reach: members that agree in all of it repeat whole.
 3. What is left differs somewhere in reach. The strings of such a bucket are compared by
    their hashes at every offset, which finds how far each member's repeats extend. A bucket
-   with very many members is compared string by string instead, spread over all tasks.
+   with very many members is compared in parts, and what is new to one part across them.
 
 Strings count as equal when their 64-bit hashes do. Null texts are empty. Rows that share a
 ``doc_id`` must not differ in their text.
@@ -116,40 +116,56 @@ def _strings(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(row), np.concatenate(start)
 
 
+def _repeats(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The strings in reach of some suffixes (hash, row, start), and which are at two places."""
+    hashes, row, start = _strings(rows)
+    # A string is in reach of several suffixes of its text; that is one place.
+    doc = rows["doc_id"].to_numpy()[row]
+    order = np.lexsort((start, doc, hashes))
+    h, d, s = hashes[order], doc[order], start[order]
+    alike = h[1:] == h[:-1]
+    elsewhere = alike & ((d[1:] != d[:-1]) | (s[1:] != s[:-1]))
+    group = np.cumsum(np.append(True, ~alike)) - 1
+    return h, row[order], s, np.bincount(group[1:][elsewhere], minlength=group[-1] + 1)[group] > 0
+
+
+def _stretches(rows: pa.Table, row: np.ndarray, start: np.ndarray) -> dict[str, pa.Array]:
+    """From the first to the last repeated string in reach of each suffix.
+
+    They all overlap, since each holds the suffix's gram.
+    """
+    first, last = np.full(len(rows), np.iinfo(np.int64).max), np.full(len(rows), -1)
+    np.minimum.at(first, row, start)
+    np.maximum.at(last, row, start)
+    own = np.flatnonzero(last >= 0)
+    doc = rows["doc_id"].to_numpy()[own]
+    return {"doc_id": pa.array(doc), "start": pa.array(first[own]), "stop": pa.array(last[own] + LENGTH)}
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretch of repeats around each suffix of a bucket."""
     for rows in whole_units(batches):
-        hashes, row, start = _strings(rows)
-        # A string that its own text has twice is in reach of two suffixes at two places.
-        doc = rows["doc_id"].to_numpy()[row]
-        order = np.lexsort((start, doc, hashes))
-        h, d, s = hashes[order], doc[order], start[order]
-        other = (h[1:] == h[:-1]) & ((d[1:] != d[:-1]) | (s[1:] != s[:-1]))
-        alike = np.append(False, h[1:] == h[:-1])
-        group = np.cumsum(~alike) - 1
-        repeated = np.bincount(group[1:][other], minlength=group[-1] + 1)[group] > 0
-        if repeated.any():
-            hit, places = row[order][repeated], s[repeated]
-            first = np.full(len(rows), np.iinfo(np.int64).max)
-            last = np.full(len(rows), -1)
-            np.minimum.at(first, hit, places)
-            np.maximum.at(last, hit, places)
-            own = np.flatnonzero(last >= 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows["doc_id"].to_numpy()[own]), pa.array(first[own]), pa.array(last[own] + LENGTH)],
-                ["doc_id", "start", "stop"],
-            )
+        _, row, start, repeated = _repeats(rows)
+        yield pa.RecordBatch.from_pydict(_stretches(rows, row[repeated], start[repeated]))
 
 
-def _each_string(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lo in range(0, len(batch), BUCKET_ROWS):
-            rows = pa.Table.from_batches([batch.slice(lo, BUCKET_ROWS)])
-            hashes, row, start = _strings(rows)
-            doc = rows["doc_id"].to_numpy()[row]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(doc), pa.array(start)], ["hash", "doc_id", "start"]
-            )
+def _compare_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same for a part of a large bucket, and the strings that other parts may hold.
+
+    Those are the ones found once here, and one of each found more often.
+    """
+    for rows in whole_units(batches):
+        hashes, row, start, repeated = _repeats(rows)
+        found = _stretches(rows, row[repeated], start[repeated])
+        yield pa.RecordBatch.from_pydict({"hash": pa.nulls(len(found["start"]), pa.int64()), **found})
+        shown = ~repeated | np.append(True, hashes[1:] != hashes[:-1])
+        columns = {
+            "hash": pa.array(hashes[shown].view(np.int64)),
+            "doc_id": pa.array(rows["doc_id"].to_numpy()[row[shown]]),
+            "start": pa.array(start[shown]),
+            "stop": pa.array(start[shown] + LENGTH),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -158,7 +174,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     Their union is everything to remove; stretches may overlap and reach past a text's end.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    picked = texts.mapInArrow(_suffixes, "unit LONG, around LONG, doc_id LONG, at LONG").repartition("unit")
+    picked = texts.mapInArrow(_suffixes, "unit LONG, around LONG, doc_id LONG, at LONG")
     shared = picked.groupBy("unit").count().where("count > 1").select("unit")
     picked = stored(picked.join(shared, "unit"), "buckets")
     refined = picked.groupBy("unit", "around").agg(
@@ -176,10 +192,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     reached = stored(reached, "reached")
     few = reached.where(F.col("members") <= BUCKET_ROWS).repartition("unit").sortWithinPartitions("unit")
     few = few.mapInArrow(_compare, "doc_id LONG, start LONG, stop LONG")
-    strings = reached.where(F.col("members") > BUCKET_ROWS).select("doc_id", "at", "bytes")
-    strings = strings.mapInArrow(_each_string, "hash LONG, doc_id LONG, start LONG").distinct()
-    twice = strings.groupBy("hash").count().where("count > 1").select("hash")
-    many = strings.join(twice, "hash").select("doc_id", "start", (F.col("start") + LENGTH).alias("stop"))
+    part = F.pmod(F.xxhash64("doc_id", "at"), F.ceil(F.col("members") / BUCKET_ROWS))
+    parts = reached.where(F.col("members") > BUCKET_ROWS).withColumn("unit", F.xxhash64("unit", part))
+    parts = parts.repartition("unit").sortWithinPartitions("unit")
+    parts = stored(parts.mapInArrow(_compare_part, "hash LONG, doc_id LONG, start LONG, stop LONG"), "parts")
+    shown = parts.where("hash IS NOT NULL").distinct()
+    twice = shown.groupBy("hash").count().where("count > 1").select("hash")
+    many = parts.where("hash IS NULL").drop("hash").union(shown.join(twice, "hash").drop("hash"))
     return whole.union(few).union(many)
 
 
