@@ -4,7 +4,8 @@ For n, m up to 10,000 the p-value is exact: the probability that a uniformly ran
 lattice path from (0, 0) to (n, m) leaves the band |i·m − j·n| < D·n·m (Hodges, 1958),
 computed diagonal by diagonal with transition probabilities, so no count overflows.
 Above that it is the limiting distribution 2 Σ (−1)^(k−1) exp(−2k²λ²),
-λ = D·√(nm/(n+m)). ``d_num`` is the statistic's exact numerator D·n·m.
+λ = D·√(nm/(n+m)); below λ = 1, where that series converges slowly, its equal
+1 − √(2π)/λ Σ exp(−(2k−1)²π²/(8λ²)). ``d_num`` is the statistic's exact numerator D·n·m.
 """
 
 from __future__ import annotations
@@ -49,13 +50,11 @@ def asymptotic_p_value(n: int, m: int, d: float) -> float:
     if d <= 0:
         return 1.0
     lam = d * math.sqrt(n * m / (n + m))
-    total = 0.0
-    for k in range(1, 101):
-        term = 2 * (-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam)
-        total += term
-        if abs(term) < 1e-18:
-            break
-    return float(min(1.0, max(0.0, total)))
+    # Either way the terms that are left out are below 1e-40.
+    if lam < 1:
+        below = sum(math.exp(-((2 * k - 1) * math.pi / lam) ** 2 / 8) for k in range(1, 6))
+        return min(1.0, max(0.0, 1 - math.sqrt(2 * math.pi) / lam * below))
+    return min(1.0, max(0.0, sum(2 * (-1) ** (k - 1) * math.exp(-2 * (k * lam) ** 2) for k in range(1, 8))))
 
 
 def ks_p_value(n: int, m: int, d_num: int) -> float:

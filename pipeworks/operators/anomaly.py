@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 CATEGORY_COLUMNS = ["merchant_id", "country", "payment_method", "device"]
 AMOUNT = "amount_usd"
@@ -46,7 +46,7 @@ def attach_slots(df: DataFrame, slots: DataFrame, cols: Sequence[str] = CATEGORY
     out = df
     for c in cols:
         lookup = slots.where(F.col("column") == c).select(F.col("value").alias(c), F.col("slot").alias(f"_slot_{c}"))
-        out = out.join(F.broadcast(lookup), c, "left")
+        out = out.join(lookup, c, "left")
     return out.withColumn("slots", F.array(*[F.col(f"_slot_{c}") for c in cols])) \
         .drop(*[f"_slot_{c}" for c in cols])
 
@@ -126,21 +126,24 @@ def train_isolation_forest(rows: DataFrame, n_rows: int, n_slots: int, trees: in
                            sample_size: int = 256, seed: int = 42) -> DataFrame:
     """Fit the forest; returns its node table.
 
-    First a pool of at most 4·trees·ψ rows is kept by a seeded hash of the id (a plain
-    filter, so the work beyond it does not grow with the table). Each (tree, pool row)
-    pair is then drawn with probability about 2ψ / pool size, and each tree's sample is
-    the ψ drawn rows with the smallest seeded hash.
+    Every row of the table is in every tree's draw with probability 2ψ / n, independently
+    and by a seeded hash of its id; each tree's sample is the ψ drawn rows with the smallest
+    second hash. One hash decides whether any tree draws a row, and which is the first, so
+    a row that none draws costs one comparison.
     """
     psi = min(sample_size, n_rows)
-    pool_size = min(n_rows, 4 * trees * psi)
-    pool = rows
-    if pool_size < n_rows:
-        pool = rows.where(F.pmod(F.xxhash64(F.lit(seed), F.lit("pool"), F.col("txn_id")), F.lit(n_rows))
-                          < F.lit(pool_size))
-    draw = min(1.0, 2.0 * psi / max(1, pool_size)) if pool_size > 2 * psi else 1.0
-    limit = int(draw * 2**31)
-    pairs = (pool.select("txn_id", "slots", AMOUNT, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"))
-             .where(F.pmod(F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("txn_id")), F.lit(2**31)) < F.lit(limit))
+    share = min(1 - 1e-9, 2.0 * psi / max(1, n_rows))
+    missed = math.log1p(-share)
+
+    def uniform(*keys) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(2.0**53)
+
+    row = uniform(F.lit(seed), "txn_id")
+    first = F.floor(F.ln(1 - row) / missed).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
+                      lambda t: (t == first) | ((t > first) & (uniform(F.lit(seed), t, "txn_id") < share)))
+    pairs = (rows.where(row < -math.expm1(trees * missed))
+             .select("txn_id", "slots", AMOUNT, F.explode(others).alias("tree_id"))
              .withColumn("_key", F.xxhash64(F.lit(seed + 1), F.col("tree_id"), F.col("txn_id"))))
     return pairs.groupBy("tree_id").applyInPandas(forest_trainer(psi, n_slots, seed), NODE_SCHEMA)
 
@@ -189,10 +192,6 @@ def score_with_forest(rows: DataFrame, nodes: pd.DataFrame, psi: int, offset: fl
     shipped to every task with the function.
     """
     schema = rows.drop("slots").schema.add("normality", "double")
-    # Scoring is CPU-bound Python: a small input file must not leave it to one task.
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
     return rows.mapInPandas(forest_scorer(nodes, psi, offset, amount_feature), schema)
 
 

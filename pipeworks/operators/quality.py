@@ -53,16 +53,17 @@ def table_profile(df: DataFrame, as_of: dt.datetime, flag_col: str = "is_refund"
 
 
 def quality_suite(df: DataFrame, as_of: dt.datetime, expected_columns: Sequence[str],
+                  found_columns: Sequence[str],
                   key: str = "order_id", max_null_rate: float = 0.02, min_rows: int = 3000,
                   max_rows: int = 9000 * 14, flag_col: str = "is_refund", max_flag_rate: float = 0.08,
                   ts_col: str = "loaded_at", sla_hours: float = 30.0) -> DataFrame:
     """Six checks in order, each with its metric and verdict, plus the overall verdict.
 
-    All metrics come from one aggregate over the table; the schema check uses the
-    table's own column list.
+    All metrics come from one aggregate over the table. ``found_columns`` are the columns
+    of the files themselves: ``df`` is read with a declared schema and always has those.
     """
     cols = df.columns
-    schema_ok = 1.0 if list(cols) == list(expected_columns) else 0.0
+    schema_ok = 1.0 if list(found_columns) == list(expected_columns) else 0.0
     m = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(key).alias("distinct_keys"),

@@ -36,11 +36,13 @@ def fit_forest(spark: SparkSession, payments: DataFrame, model_dir: str, trained
     """Fit and save the forest (node table, category slots, metadata); returns the metadata."""
     slots, n_slots = A.category_slots(payments)
     slots = persist_table(spark, slots, f"{model_dir}/slots")
-    rows = persist_table(spark, A.attach_slots(payments, slots), f"{model_dir}/_encoded")
+    # Scoring is CPU-bound Python: the encoded rows are spread so that every core has some.
+    encoded = A.attach_slots(payments, slots).repartition(spark.sparkContext.defaultParallelism)
+    rows = persist_table(spark, encoded, f"{model_dir}/_encoded")
     n = rows.count()
     nodes = persist_table(spark, A.train_isolation_forest(rows, n, n_slots, trees, seed=seed), f"{model_dir}/nodes")
     psi = min(256, n)
-    raw = A.score_with_forest(rows.select("txn_id", "slots", A.AMOUNT), nodes.toPandas(), psi, 0.0, n_slots)
+    raw = A.score_with_forest(rows, nodes.toPandas(), psi, 0.0, n_slots)
     scored = persist_table(spark, raw, f"{model_dir}/_train_scores")
     offset = interpolated_quantile(scored, "normality", contamination, n) if n else 0.0
     meta = {"trained_at": trained_at.isoformat(), "rows": n, "contamination": contamination,
@@ -66,15 +68,23 @@ def train_isolation_forest(spark: SparkSession, table_dir: str, out_dir: str | N
         F.max("depth").alias("max_depth"), F.max(F.when(F.col("node_id") == 0, F.col("size"))).alias("sample_size"))
 
 
-def score_payments(spark: SparkSession, payments: DataFrame, model_dir: str, out_path: str,
+def score_payments(spark: SparkSession, payments: DataFrame | None, model_dir: str, out_path: str,
                    scored_at: dt.datetime = AS_OF) -> DataFrame:
-    """Score every payment with the saved forest; stored and written as CSV."""
+    """Score payments with the saved forest; stored and written as CSV.
+
+    Without ``payments``, the ones the forest was fitted on: their scores are kept with the
+    model and only lack its offset.
+    """
     meta = load_metadata(spark, model_dir)
-    slots = spark.read.parquet(f"{model_dir}/slots")
-    nodes = spark.read.parquet(f"{model_dir}/nodes").toPandas()
-    rows = A.attach_slots(payments, slots)
-    normal = persist_table(spark, A.score_with_forest(rows, nodes, meta["sample_size"], meta["offset"],
-                                                      meta["slots"]), f"{out_path}_normality")
+    if payments is None:
+        normal = spark.read.parquet(f"{model_dir}/_train_scores")
+        normal = normal.withColumn("normality", F.col("normality") - F.lit(meta["offset"]))
+    else:
+        slots = spark.read.parquet(f"{model_dir}/slots")
+        nodes = spark.read.parquet(f"{model_dir}/nodes").toPandas()
+        rows = A.attach_slots(payments, slots)
+        normal = persist_table(spark, A.score_with_forest(rows, nodes, meta["sample_size"], meta["offset"],
+                                                          meta["slots"]), f"{out_path}_normality")
     lo, hi = normal.agg(F.min("normality"), F.max("normality")).first()
     alerts = A.anomaly_alerts(normal, lo, hi, scored_at).select(*PAYMENT_COLUMNS, "scored_at", "anomaly_score", "alert")
     stored = persist_table(spark, alerts, out_path)
@@ -87,7 +97,7 @@ def score_payment_anomalies(spark: SparkSession, table_dir: str, out_dir: str |
     base = run_dir(spark, "anomaly", out_dir)
     payments = _payments(spark, table_dir)
     fit_forest(spark, payments, f"{base}/model", as_of)
-    return score_payments(spark, payments, f"{base}/model", f"{base}/scored", as_of)
+    return score_payments(spark, None, f"{base}/model", f"{base}/scored", as_of)
 
 
 def anomaly_alerts(spark: SparkSession, table_dir: str, out_dir: str | None = None,
@@ -133,7 +143,7 @@ def anomaly_scoring_run(spark: SparkSession, table_dir: str, out_dir: str | None
     base = run_dir(spark, "anomaly", out_dir)
     payments = _payments(spark, table_dir)
     fit_forest(spark, payments, f"{base}/model", as_of)
-    scored = score_payments(spark, payments, f"{base}/model", f"{base}/scored", as_of)
+    scored = score_payments(spark, None, f"{base}/model", f"{base}/scored", as_of)
     report = persist_table(spark, monitor(spark, scored), f"{base}/monitor")
     write_json(report, f"{base}/monitor_report", single_file=True)
     return report

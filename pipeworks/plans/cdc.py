@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pipeworks.functions.stats import median_floor
 from pipeworks.operators import cdc as C
 from pipeworks.plans.common import load, run_dir
-from pipeworks.streaming.replication import ReplicationState, replicate_batch
+from pipeworks.sources.tables import SCHEMAS, table_path
+from pipeworks.session import use_utc
+from pipeworks.streaming.replication import ReplicationState, replicate_batch, start_replication_stream
 
 AS_OF = dt.datetime(2025, 7, 1)
 EMITTED_AT = "2025-07-01T00:00:00+00:00"
@@ -84,3 +86,24 @@ def cdc_encode_changes(spark: SparkSession, table_dir: str, start: int = 0,
 def active_mrr_by_plan(spark: SparkSession, table_dir: str) -> DataFrame:
     state = replicate_log(spark, _log(spark, table_dir), run_dir(spark, "cdc", None))
     return C.active_mrr_by_plan(state.subscriptions(), state.users())
+
+
+def cdc_stream_replication(spark: SparkSession, table_dir: str, out_dir: str | None = None,
+                           files_per_batch: int = 1) -> DataFrame:
+    """Both replicas after the change-log files went through as a stream: a row per key."""
+    base = run_dir(spark, "cdc_stream", out_dir)
+    use_utc(spark)
+    # The stream source lists patterns and folders; the last letter as a pattern fits both.
+    files = table_path(table_dir, "change_log")
+    start_replication_stream(spark, f"{files[:-1]}[{files[-1]}]", f"{base}/state", f"{base}/checkpoint", AS_OF,
+                             SCHEMAS["change_log"], files_per_batch).awaitTermination()
+    return replica_rows(ReplicationState(spark, f"{base}/state"))
+
+
+def replica_rows(state: ReplicationState) -> DataFrame:
+    """Users and subscriptions as one table; columns that a kind lacks are NULL."""
+    users = state.users().withColumns({"table_name": F.lit("users"), "row_id": F.col("user_id")})
+    subs = state.subscriptions().withColumns({"table_name": F.lit("subscriptions"), "row_id": F.col("sub_id")})
+    return users.unionByName(subs, allowMissingColumns=True).select(
+        "table_name", "row_id", F.col("_cdc_id").alias("last_cdc_id"), "user_id", "email", "country", "created_at",
+        "is_deleted", "plan", "status", "mrr_usd", "started_at", "ended_at")

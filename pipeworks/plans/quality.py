@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pipeworks.operators import quality as Q
 from pipeworks.plans.common import load, persist_table, run_dir
 from pipeworks.sources.sinks import write_json
+from pipeworks.sources.tables import read_parquet, table_path
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -25,7 +26,8 @@ def daily_fact_profile(spark: SparkSession, table_dir: str, as_of: dt.datetime =
 def quality_suite(spark: SparkSession, table_dir: str, as_of: dt.datetime = AS_OF,
                   out_dir: str | None = None) -> DataFrame:
     """Run the six checks, write the JSON report, return one row per check."""
-    checks = Q.quality_suite(_facts(spark, table_dir), as_of, Q.DAILY_FACT_COLUMNS)
+    found = read_parquet(spark, table_path(table_dir, "daily_order_facts")).columns
+    checks = Q.quality_suite(_facts(spark, table_dir), as_of, Q.DAILY_FACT_COLUMNS, found)
     base = run_dir(spark, "quality", out_dir)
     stored = persist_table(spark, checks, f"{base}/checks")
     write_json(Q.quality_report(stored), f"{base}/report", single_file=True)

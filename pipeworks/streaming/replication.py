@@ -1,10 +1,12 @@
 """Change-log replication as rerunnable micro-batches.
 
-State lives under one folder: an offset per target, a replica snapshot per committed
-offset (``users/v=<offset>``), and the append-only audit. A batch writes each replica
-before advancing that replica's offset, so a crash between the two replays the batch,
-which the upsert absorbs (it keeps the highest ``cdc_id`` per key). The audit appends
-only ``cdc_id`` values it lacks. A stream reuses the same batch function.
+State lives under one folder: the append-only audit of applied records, a snapshot of each
+replica per batch (``users/v=<batch>``), and the commits of each target, which name its
+latest snapshot and mark. Nothing that a reader may use is overwritten.
+
+What is pending is what the audit lacks, so records that arrive late with a lower
+``cdc_id`` are applied too. The audit is written last: after a crash the batch is pending
+again, and the upsert absorbs it (it keeps the highest ``cdc_id`` per key).
 """
 
 from __future__ import annotations
@@ -24,23 +26,28 @@ class ReplicationState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def offset(self, target: str) -> int:
-        path = f"{self.root}/offsets/{target}"
+    def _last_commit(self, target: str, column: str) -> int:
+        path = f"{self.root}/commits/{target}"
         if not table_exists(self.spark, path):
             return 0
-        row = self.spark.read.parquet(path).agg(F.max("last_cdc_id")).first()[0]
-        return int(row) if row is not None else 0
+        return self.spark.read.parquet(path).agg(F.max(column)).first()[0] or 0
+
+    def offset(self, target: str) -> int:
+        """The highest ``cdc_id`` that ``target`` has applied."""
+        return self._last_commit(target, "last_cdc_id")
+
+    def version(self, target: str) -> int:
+        return self._last_commit(target, "version")
 
-    def commit_offset(self, target: str, last_id: int) -> None:
-        (self.spark.createDataFrame([(int(last_id),)], "last_cdc_id BIGINT")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/offsets/{target}"))
+    def commit(self, target: str, version: int, last_id: int) -> None:
+        (self.spark.createDataFrame([(version, int(last_id))], "version BIGINT, last_cdc_id BIGINT")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/commits/{target}"))
 
     def _replica(self, target: str, schema: str) -> DataFrame:
-        off = self.offset(target)
-        path = f"{self.root}/{target}/v={off}"
-        if off == 0 or not table_exists(self.spark, path):
+        version = self.version(target)
+        if version == 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{target}/v={version}")
 
     def users(self) -> DataFrame:
         return self._replica("users", C.USER_REPLICA)
@@ -54,43 +61,38 @@ class ReplicationState:
             return self.spark.createDataFrame([], C.AUDIT_SCHEMA)
         return self.spark.read.schema(C.AUDIT_SCHEMA).parquet(path)
 
-    def write_replica(self, target: str, df: DataFrame, offset: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{target}/v={offset}")
+    def write_replica(self, target: str, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{target}/v={version}")
 
 
 def replicate_batch(state: ReplicationState, log: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Apply the records of ``log`` past each target's offset; returns the run report row."""
+    """Apply the records of ``log`` that were not applied yet; returns the run report row."""
     spark = state.spark
-    offsets = {t: state.offset(t) for t in TARGETS}
-    low = min(offsets.values())
-    batch_path = f"{state.root}/_batches/after={low}"
-    # The pending records are written once so every target reads the same rows,
-    # whatever the source does between reads.
-    log.where(F.col("cdc_id") > low).write.mode("overwrite").parquet(batch_path)
-    pending = spark.read.parquet(batch_path)
-    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.max("cdc_id").alias("hi"),
-                        F.count_if(~F.col("table_name").isin("users", "subscriptions")).alias("unknown")).first()
-    hi = stats["hi"] if stats["hi"] is not None else low
-
-    for target, decode, key, cols in (
-        ("users", C.decode_users, "user_id", C.USER_COLUMNS),
-        ("subscriptions", C.decode_subscriptions, "sub_id", C.SUBSCRIPTION_COLUMNS),
-    ):
-        if hi > offsets[target]:
-            current = state.users() if target == "users" else state.subscriptions()
-            changes = decode(pending.where(F.col("cdc_id") > offsets[target]))
-            state.write_replica(target, C.cdc_upsert(current, changes, key, cols), hi)
-            state.commit_offset(target, hi)
-
-    if hi > offsets["audit"]:
-        fresh = C.cdc_audit(pending.where(F.col("cdc_id") > offsets["audit"]), as_of)
-        fresh.join(state.audit().select("cdc_id"), "cdc_id", "left_anti") \
-            .write.mode("append").parquet(f"{state.root}/audit")
-        state.commit_offset("audit", hi)
+    version = max(state.version(t) for t in TARGETS) + 1
+    hi = max(state.offset(t) for t in TARGETS)
+    pending = log.join(state.audit().select("cdc_id"), "cdc_id", "left_anti")
+    n = unknown = 0
+    if not pending.isEmpty():
+        # The pending records are written once so every target reads the same rows,
+        # whatever the source does between reads.
+        batch_path = f"{state.root}/_batches/v={version}"
+        pending.write.mode("overwrite").parquet(batch_path)
+        pending = spark.read.parquet(batch_path)
+        n, last, unknown = pending.agg(F.count(F.lit(1)), F.max("cdc_id"),
+                                       F.count_if(~F.col("table_name").isin("users", "subscriptions"))).first()
+        hi = max(hi, last)
+        for target, replica, decode, key, cols in (
+            ("users", state.users(), C.decode_users, "user_id", C.USER_COLUMNS),
+            ("subscriptions", state.subscriptions(), C.decode_subscriptions, "sub_id", C.SUBSCRIPTION_COLUMNS),
+        ):
+            state.write_replica(target, C.cdc_upsert(replica, decode(pending), key, cols), version)
+            state.commit(target, version, hi)
+        C.cdc_audit(pending, as_of).write.mode("append").parquet(f"{state.root}/audit")
+        state.commit("audit", version, hi)
 
     users, subs = state.users(), state.subscriptions()
     return spark.createDataFrame(
-        [(int(stats["n"]), int(hi), users.count(), subs.count(), int(stats["unknown"]))],
+        [(n, int(hi), users.count(), subs.count(), unknown)],
         "applied_rows BIGINT, new_last_cdc_id BIGINT, dim_user_rows BIGINT, "
         "fct_subscription_rows BIGINT, unknown_table_rows BIGINT",
     )
@@ -98,11 +100,11 @@ def replicate_batch(state: ReplicationState, log: DataFrame, as_of: dt.datetime)
 
 def start_replication_stream(spark: SparkSession, log_dir: str, state_root: str, checkpoint: str,
                              as_of: dt.datetime, schema: str, max_files_per_trigger: int = 100):
-    """Replicate a folder of change-log Parquet files as a stream, one batch per trigger.
+    """Replicate change-log Parquet files as a stream until all present files are applied.
 
-    Structured Streaming tracks which files were read in ``checkpoint``; the batch
-    function tracks applied records in its own offsets, so a restarted stream that
-    replays a batch leaves the replicas and audit unchanged.
+    ``log_dir`` is a folder or a pattern. Structured Streaming tracks which files were read
+    in ``checkpoint``; the batch function knows the applied records from its audit, so a
+    restarted stream that replays a batch leaves the replicas and audit unchanged.
     """
     state = ReplicationState(spark, state_root)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

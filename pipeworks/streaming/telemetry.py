@@ -75,6 +75,8 @@ def ingest_batch(state: TelemetryState, landed: DataFrame, run_at: dt.datetime)
     n = prev + 1
     # Landed files are immutable once listed, so the batch reads them in place.
     rows = landed.join(state.seen(prev), ["landing_file", "file_modified_at"], "left_anti")
+    if rows.isEmpty():
+        return None
 
     prints = T.version_fingerprints(rows)
     order = Window.partitionBy("landing_file").orderBy("file_modified_at")
@@ -86,8 +88,6 @@ def ingest_batch(state: TelemetryState, landed: DataFrame, run_at: dt.datetime)
     versions.write.mode("overwrite").parquet(versions_path)
     versions = spark.read.parquet(versions_path)
     counts = versions.agg(F.count_if(~F.col("skipped")).alias("new"), F.count_if("skipped").alias("skip")).first()
-    if counts["new"] + counts["skip"] == 0:
-        return None
 
     processed = versions.where(~F.col("skipped")).select("landing_file", "file_modified_at")
     clean = T.clean_telemetry(rows.join(processed, ["landing_file", "file_modified_at"], "left_semi"))

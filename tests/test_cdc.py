@@ -40,7 +40,7 @@ def test_batch_split_gives_same_replicas(spark, sf001, tmp_out):
     whole = ReplicationState(spark, f"{tmp_out}/whole")
     replicate_batch(whole, log, AS_OF)
     split = ReplicationState(spark, f"{tmp_out}/split")
-    for lo, hi in [(0, 400), (400, 401), (401, 10**9)]:
+    for lo, hi in [(400, 401), (401, 10**9), (0, 400)]:  # the oldest records arrive last
         replicate_batch(split, log.where((F.col("cdc_id") > lo) & (F.col("cdc_id") <= hi)), AS_OF)
     for a, b in [(whole.users(), split.users()), (whole.subscriptions(), split.subscriptions()),
                  (whole.audit(), split.audit())]:
@@ -62,3 +62,28 @@ def test_changes_since_default_mark(spark, sf001):
     median = ids[n // 2] if n % 2 else (ids[n // 2 - 1] + ids[n // 2]) // 2
     assert out.count() == sum(1 for i in ids if i > median)
     assert {r.new_last_cdc_id for r in out.collect()} == {max(ids)}
+
+
+def test_stream_over_files_equals_one_batch(spark, sf001, tmp_out):
+    log = read_table(spark, sf001, "change_log")
+    log.repartition(4, "pk").write.parquet(f"{tmp_out}/change_log.parquet")
+    streamed = cdc.cdc_stream_replication(spark, tmp_out, f"{tmp_out}/out")
+    state = cdc.replicate_log(spark, log, f"{tmp_out}/whole")
+    whole = cdc.replica_rows(state)
+    assert whole.exceptAll(streamed).count() == 0 and streamed.exceptAll(whole).count() == 0
+    assert ReplicationState(spark, f"{tmp_out}/out/state").audit().count() == log.count()
+
+
+def test_crash_before_the_audit_is_made_up_for(spark, sf001, tmp_out, monkeypatch):
+    log = read_table(spark, sf001, "change_log")
+    state = ReplicationState(spark, f"{tmp_out}/state")
+    with monkeypatch.context() as m:
+        m.setattr(C, "cdc_audit", lambda *_: 1 / 0)
+        try:
+            replicate_batch(state, log, AS_OF)
+        except ZeroDivisionError:
+            pass
+    replicate_batch(state, log, AS_OF)
+    whole = cdc.replicate_log(spark, log, f"{tmp_out}/whole")
+    assert state.users().exceptAll(whole.users()).count() == 0
+    assert state.audit().count() == log.count()

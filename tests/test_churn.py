@@ -113,3 +113,23 @@ def test_model_close_to_exact_optimum(spark, sf001, tmp_out):
         assert abs(row.auc - _auc(pairs)) <= 0.03
     assert abs(row.accuracy - np.mean((pt >= 0.5) == (yt == 1))) <= 0.03
     assert row.n_test == math.ceil(0.22 * (row.n_train + row.n_test) - 1e-9)
+
+
+@pytest.mark.parametrize("d", [0.00005, 0.002, 0.00999, 0.01001, 0.02])
+def test_large_sample_p_value_against_a_long_series(d):
+    n = 20_000
+    lam = d * math.sqrt(n / 2)
+    long = sum(2 * (-1) ** (k - 1) * math.exp(-2 * (k * lam) ** 2) for k in range(1, 200_000))
+    assert ks_p_value(n, n, round(d * n * n)) == pytest.approx(min(1, long), abs=1e-6)
+
+
+def test_value_unseen_in_training_has_no_slot(spark):
+    from pipeworks.operators.churn_model import churn_probability, fit_churn
+
+    rows = [("a", 1.0, 0), ("b", 2.0, 1), ("a", 3.0, 1), ("b", 0.5, 0)]
+    model = fit_churn(spark.createDataFrame(rows, "plan string, x double, y int"), ["plan"], ["x"], "y", 4)
+    assert len(model.stages[-1].coefficients) == 3
+    new = spark.createDataFrame([("c", 1.0), (None, 1.0)], "plan string, x double")
+    risks = {r.churn_risk for r in churn_probability(model, new, ["x"]).collect()}
+    only_x = 1 / (1 + math.exp(-model.stages[-1].intercept - model.stages[-1].coefficients[2]))
+    assert sorted(risks) == pytest.approx([only_x] * len(risks))
