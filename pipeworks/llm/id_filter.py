@@ -1,0 +1,39 @@
+"""A filter of fixed size that lets rows with wanted ids pass before a join.
+
+Joining whole texts with a list of ids moves every text through the network once the list
+is too long to broadcast. A bitmap of the ids' hashes has the same size however many there
+are. It lets some other rows pass, more of them the longer the list, so the join stays.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS = 1 << 26
+BUCKET_BYTES = 4096
+
+
+def _slot(doc_id: Column | str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(BITS)) + 1
+
+
+def may_be_in(ids: DataFrame) -> Callable[[str], Column]:
+    """A test for an id column: false only where the id is not in the one column of ``ids``."""
+    slots = ids.select(_slot(ids.columns[0]).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+    parts = slots.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
+    bitmap = np.zeros((BITS // 8 // BUCKET_BYTES, BUCKET_BYTES), np.uint8)
+    for bucket, bits in zip(parts["bucket"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        bitmap[bucket - 1] = np.frombuffer(bits, np.uint8)
+    bitmap = bitmap.ravel()
+
+    @F.arrow_udf("boolean")
+    def known(slot: pa.Array) -> pa.Array:
+        at = slot.to_numpy(zero_copy_only=False) - 1
+        return pa.array((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return lambda doc_id: known(_slot(doc_id))

@@ -1,0 +1,9 @@
+from pipeworks.llm.id_filter import may_be_in
+
+
+def test_every_wanted_id_passes_and_few_others(spark):
+    wanted = spark.range(0, 40_000, 20)
+    passed = spark.range(40_000).union(spark.createDataFrame([(None,)], "id long")).where(may_be_in(wanted)("id"))
+    got = {r.id for r in passed.collect()}
+    assert got >= set(range(0, 40_000, 20)) and len(got) < 2_100
+    assert spark.range(100).where(may_be_in(wanted.limit(0))("id")).count() == 0
