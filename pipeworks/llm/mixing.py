@@ -116,9 +116,11 @@ def mixing_plan(
     plan = targets.alias("t").join(border.alias("r"), same, "left").select("t.*", "last_rank")
     plan = plan.alias("t").join(fitting.alias("r"), same, "left")
     everything = F.when(F.col("rest") > 0, 1.0).otherwise(-1.0)
-    return plan.select(
+    plan = plan.select(
         "t.source", "source_size", "target", "copies", F.coalesce("last_rank", everything).alias("last_rank"), "filler"
     )
+    # Once written its size is known, and the join with whole texts can leave them in place.
+    return stored(plan, "plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
