@@ -35,14 +35,12 @@ def chunk_id():
     return F.abs(F.xxhash64(F.lit("chunk"), F.col("filename"), F.col("chunk_index")) % F.lit(2**62))
 
 
-def register_documents(registry: DataFrame, files: DataFrame) -> DataFrame:
-    """Add unseen file names with ``added_at`` = their earliest modified time; known
-    names keep their entry, so re-registering changes nothing."""
+def unregistered_documents(registry: DataFrame, files: DataFrame) -> DataFrame:
+    """Registry entries for unseen file names, with ``added_at`` = their earliest modified time."""
     first_seen = (indexable_files(files).groupBy("filename")
                   .agg(F.min("modified_at").alias("added_at")))
     unseen = first_seen.join(registry.select("filename"), "filename", "left_anti")
-    return registry.select("filename", "doc_id", "added_at").unionByName(
-        unseen.select("filename", doc_id().alias("doc_id"), "added_at"))
+    return unseen.select("filename", doc_id().alias("doc_id"), "added_at")
 
 
 def chunk_documents(docs: DataFrame, size: int = 400, overlap: int = 60) -> DataFrame:
@@ -79,10 +77,9 @@ def chunk_norms(chunks: DataFrame, postings: DataFrame) -> DataFrame:
                     .alias("l2norm")))
 
 
-def index_rows(chunks: DataFrame, registry: DataFrame, norms: DataFrame) -> DataFrame:
+def index_rows(norms: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per chunk with its ids, dimension and norm."""
-    return (chunks.select(*CHUNK_KEY).join(registry.select("filename", "doc_id"), "filename")
-            .join(norms, CHUNK_KEY)
+    return (norms.join(registry.select("filename", "doc_id"), "filename")
             .select(*CHUNK_KEY, "doc_id", chunk_id().alias("chunk_id"),
                     F.lit(DIM).alias("dim"), "l2norm"))
 

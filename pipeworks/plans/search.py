@@ -30,14 +30,17 @@ def _registry(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_registry(spark: SparkSession, kb: DataFrame, root: str) -> DataFrame:
-    """Register unseen file names; the registry is rewritten as a new snapshot."""
-    current = f"{root}/registry"
-    merged = X.register_documents(_registry(spark, current), kb)
-    staged = persist_table(spark, merged, f"{root}/_registry_next")
-    dupes = staged.groupBy("doc_id").count().where("count > 1").count()
+    """Append unseen file names to the registry; stored entries are never rewritten."""
+    path = f"{root}/registry"
+    known = _registry(spark, path)
+    new = X.unregistered_documents(known, kb)
+    if new.isEmpty():
+        return known
+    dupes = known.unionByName(new).groupBy("doc_id").count().where("count > 1").count()
     if dupes:
         raise ValueError(f"{dupes} document ids are shared by different file names")
-    return persist_table(spark, staged, current)
+    new.write.mode("append").parquet(path)
+    return _registry(spark, path)
 
 
 def register_documents(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,52 +56,102 @@ def hash_term_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     return X.term_postings(chunks, X.CHUNK_KEY)
 
 
-def build_index(spark: SparkSession, kb: DataFrame, root: str) -> DataFrame:
-    """Index the latest version of every file, replacing entries only for changed files.
+class DocumentIndex:
+    """A document index under one folder, written in runs.
 
-    Stored under ``root``: registry, documents (file name and indexed version), chunks,
-    vectors (postings) and norms, plus a run summary. Files whose indexed version is
-    current keep their rows; a changed file's chunks and vectors are all replaced.
+    ``documents/run=<n>`` lists each indexed file with its text's hash and the run that wrote
+    its entries. ``chunks``, ``vectors`` (postings) and ``norms`` hold only what a run wrote
+    anew. ``runs`` has one row per finished run and is written last: until then readers see
+    the index as the run before left it, and a repeated run replaces what a broken one left.
     """
+
+    SCHEMAS = {
+        "documents": "filename STRING, text_hash STRING, written_by_run INT",
+        "chunks": "filename STRING, chunk_index INT, n_words INT, text STRING",
+        "vectors": "filename STRING, chunk_index INT, bucket INT, tf BIGINT",
+        "norms": "filename STRING, chunk_index INT, l2norm DOUBLE",
+        "runs": "run INT, documents BIGINT, chunks BIGINT, vectors BIGINT",
+    }
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def last_run(self) -> int:
+        path = f"{self.root}/runs"
+        if not table_exists(self.spark, path):
+            return 0
+        return self.spark.read.schema(self.SCHEMAS["runs"]).parquet(path).agg(F.max("run")).first()[0] or 0
+
+    def documents(self, run: int | None = None) -> DataFrame:
+        run = self.last_run() if run is None else run
+        if not run:
+            return self.spark.createDataFrame([], self.SCHEMAS["documents"])
+        return self.spark.read.schema(self.SCHEMAS["documents"]).parquet(f"{self.root}/documents/run={run}")
+
+    def entries(self, name: str, run: int | None = None) -> DataFrame:
+        """Rows of ``chunks``, ``vectors`` or ``norms`` that belong to the documents indexed now."""
+        rows = self.spark.read.schema(f"{self.SCHEMAS[name]}, run INT").parquet(f"{self.root}/{name}")
+        rows = rows.withColumnRenamed("run", "written_by_run")
+        return rows.join(self.documents(run).select("filename", "written_by_run"), ["filename", "written_by_run"])
+
+    def refresh(self, kb: DataFrame) -> None:
+        """Make the index that of the folder ``kb``: new and changed texts are written, files
+        that are gone leave, everything else stays. Without a change nothing is written."""
+        last = self.last_run()
+        run = last + 1
+        docs = X.read_documents(kb).withColumn("text", F.coalesce("text", F.lit("")))
+        indexed = self.documents(last).withColumnRenamed("text_hash", "indexed_hash")
+        compared = docs.select("filename", F.sha2("text", 256).alias("text_hash")).join(indexed, "filename", "full")
+        same = F.col("text_hash").eqNullSafe(F.col("indexed_hash"))
+        if last and compared.where(~same).isEmpty():
+            return
+        found = compared.where(F.col("text_hash").isNotNull()).select(
+            "filename", "text_hash", F.when(same, F.col("written_by_run")).otherwise(F.lit(run)).alias("written_by_run"))
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            return persist_table(self.spark, rows, f"{self.root}/{name}/run={run}")
+
+        documents = write("documents", found)
+        changed = docs.join(documents.where(F.col("written_by_run") == run), "filename", "left_semi")
+        chunks = write("chunks", X.chunk_documents(changed))
+        vectors = write("vectors", X.term_postings(chunks, X.CHUNK_KEY))
+        write("norms", X.chunk_norms(chunks, vectors))
+        counts = (run, documents.count(), self.entries("chunks", run).count(), self.entries("norms", run).count())
+        summary = self.spark.createDataFrame([counts], self.SCHEMAS["runs"]).coalesce(1)
+        write_json(summary, f"{self.root}/run_summary/run={run}", single_file=True)
+        summary.write.mode("append").parquet(f"{self.root}/runs")
+
+
+def build_index(spark: SparkSession, kb: DataFrame, root: str) -> DataFrame:
+    """Register and index the files of ``kb``; returns one row per chunk with its ids and norm."""
     registry = update_registry(spark, kb, root)
-    docs = X.read_documents(kb)
-    indexed_path = f"{root}/documents"
-    indexed = (spark.read.parquet(indexed_path) if table_exists(spark, indexed_path)
-               else spark.createDataFrame([], "filename STRING, modified_at TIMESTAMP"))
-    changed = docs.join(indexed, ["filename", "modified_at"], "left_anti")
-    new_chunks = X.chunk_documents(changed)
-    new_postings = X.term_postings(new_chunks, X.CHUNK_KEY)
-    new_norms = X.chunk_norms(new_chunks, new_postings)
-
-    def replace(name: str, fresh: DataFrame) -> DataFrame:
-        path = f"{root}/{name}"
-        if table_exists(spark, path):
-            kept = spark.read.parquet(path).join(changed.select("filename"), "filename", "left_anti")
-            fresh = kept.unionByName(fresh)
-        staged = persist_table(spark, fresh, f"{root}/_next_{name}")
-        return persist_table(spark, staged, path)
-
-    chunks = replace("chunks", new_chunks)
-    replace("vectors", new_postings)
-    norms = replace("norms", new_norms)
-    persist_table(spark, docs.select("filename", "modified_at"), f"{root}/_next_documents")
-    persist_table(spark, spark.read.parquet(f"{root}/_next_documents"), indexed_path)
-    rows = persist_table(spark, X.index_rows(chunks, registry, norms), f"{root}/index")
-    summary = rows.agg(F.countDistinct("filename").alias("documents"),
-                       F.count(F.lit(1)).alias("chunks"))
-    vectors = spark.read.parquet(f"{root}/vectors").agg(F.count(F.lit(1)).alias("vector_postings"))
-    write_json(summary.join(vectors, how="left"), f"{root}/run_summary", single_file=True)
-    return rows
+    index = DocumentIndex(spark, root)
+    index.refresh(kb)
+    return X.index_rows(index.entries("norms"), registry)
+
+
+def vector_index_refresh(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index the folder, then refresh the index from its later state: the chunks it then has."""
+    base = run_dir(spark, "doc-index", out_dir)
+    for folder in load(spark, table_dir, "kb_docs", "kb_docs_refresh"):
+        build_index(spark, folder, base)
+    index = DocumentIndex(spark, base)
+    return (index.entries("chunks").join(index.entries("norms").drop("written_by_run"), X.CHUNK_KEY)
+            .select(*X.CHUNK_KEY, "text", "l2norm", "written_by_run"))
 
 
 def build_vector_index(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     return build_index(spark, _kb(spark, table_dir), run_dir(spark, "doc-index", out_dir))
 
 
-def search(spark: SparkSession, kb: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` chunks per request with 600-character snippets."""
-    chunks = X.chunk_documents(X.read_documents(kb))
-    postings = X.term_postings(chunks, X.CHUNK_KEY)
+def search(spark: SparkSession, kb: DataFrame, requests: DataFrame, work_dir: str, k: int = 5) -> DataFrame:
+    """Top ``k`` chunks per request with 600-character snippets.
+
+    Chunks and their vectors are stored in ``work_dir``, so each text is split and hashed once.
+    """
+    chunks = persist_table(spark, X.chunk_documents(X.read_documents(kb)), f"{work_dir}/chunks")
+    postings = persist_table(spark, X.term_postings(chunks, X.CHUNK_KEY), f"{work_dir}/vectors")
     norms = X.chunk_norms(chunks, postings)
     q_postings = X.term_postings(requests.withColumnRenamed("query_text", "text"), ["query_id"])
     n_queries = requests.count()
@@ -116,6 +169,6 @@ def cosine_search_topk(spark: SparkSession, table_dir: str, out_dir: str | None
                        k: int = 5) -> DataFrame:
     kb, requests = load(spark, table_dir, "kb_docs", "search_requests")
     base = run_dir(spark, "search", out_dir)
-    results = persist_table(spark, search(spark, kb, requests, k), f"{base}/results")
+    results = persist_table(spark, search(spark, kb, requests, base, k), f"{base}/results")
     write_json(results, f"{base}/results_json")
     return results

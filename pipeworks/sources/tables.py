@@ -33,6 +33,7 @@ SCHEMAS: dict[str, str] = {
     "card_payments": "txn_id STRING, txn_ts TIMESTAMP, merchant_id STRING, country STRING, "
     "payment_method STRING, device STRING, amount_usd DOUBLE, is_chargeback INT",
     "kb_docs": "filename STRING, modified_at TIMESTAMP, text STRING",
+    "kb_docs_refresh": "filename STRING, modified_at TIMESTAMP, text STRING",
     "search_requests": "query_id BIGINT, asked_at TIMESTAMP, query_text STRING",
 }
 

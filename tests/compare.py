@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["products", "shop_customers", "shop_orders", "order_lines", "device_readings",
-          "change_log", "daily_order_facts", "usage_daily", "card_payments", "kb_docs",
+          "change_log", "daily_order_facts", "usage_daily", "card_payments", "kb_docs", "kb_docs_refresh",
           "search_requests"]
 
 

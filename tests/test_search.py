@@ -1,5 +1,6 @@
 """Search checked against a plain-Python re-computation of chunks, vectors and scores."""
 
+import datetime as dt
 import math
 import re
 from collections import Counter
@@ -91,3 +92,40 @@ def test_rebuild_changes_nothing(spark, sf001, tmp_out):
     assert sorted(first) == sorted(again)
     reg = search.register_documents(spark, sf001, tmp_out)
     assert reg.count() == reg.select("doc_id").distinct().count() == len(_latest_docs(sf001))
+
+
+def test_refresh_rewrites_only_changed_texts(spark, sf001, tmp_out):
+    old = {f: d["text"] for f, d in _latest_docs(sf001).items()}
+    new = {r["filename"]: r["text"] for r in pq.read_table(f"{sf001}/kb_docs_refresh.parquet").to_pylist()
+           if r["filename"].endswith((".md", ".txt"))}
+    want = {(f, i): (c, 1 if old.get(f) == t else 2) for f, t in new.items() for i, c in enumerate(_chunks(t))}
+    rows = search.vector_index_refresh(spark, sf001, tmp_out).collect()
+    assert {(r.filename, r.chunk_index): (r.text, r.written_by_run) for r in rows} == want and len(rows) == len(want)
+    for r in rows[::25]:
+        assert math.isclose(r.l2norm, math.sqrt(sum(v * v for v in _vec(r.text).values())) + 1e-9)
+
+
+FOLDER = "filename STRING, modified_at TIMESTAMP, text STRING"
+
+
+def test_broken_refresh_leaves_the_index_as_it_was(spark, tmp_out, monkeypatch):
+    day = [dt.datetime(2026, 1, d) for d in (1, 2)]
+    first = spark.createDataFrame([("a.md", day[0], "one two"), ("b.md", day[0], "three"), ("c.md", day[0], "")], FOLDER)
+    later = spark.createDataFrame([("a.md", day[1], "one two"), ("d.txt", day[1], "three four")], FOLDER)
+    search.build_index(spark, first, tmp_out)
+    index = search.DocumentIndex(spark, tmp_out)
+    before = sorted(index.entries("chunks").collect())
+    with monkeypatch.context() as broken:
+        broken.setattr(X, "chunk_norms", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            index.refresh(later)
+    assert sorted(index.entries("chunks").collect()) == before
+    rows = search.build_index(spark, later, tmp_out)
+    assert {(r.filename, r.chunk_index) for r in rows.collect()} == {("a.md", 0), ("d.txt", 0)}
+    assert {r.filename: r.written_by_run for r in index.documents().collect()} == {"a.md": 1, "d.txt": 2}
+    added = {r.filename: r.added_at for r in spark.read.parquet(f"{tmp_out}/registry").collect()}
+    assert added == {"a.md": day[0], "b.md": day[0], "d.txt": day[1]} | {"c.md": day[0]}
+    index.refresh(later)
+    assert index.last_run() == 2
+    runs = {r.run: (r.documents, r.chunks, r.vectors) for r in spark.read.parquet(f"{tmp_out}/runs").collect()}
+    assert runs == {1: (3, 2, 2), 2: (2, 2, 2)}
