@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from pipeworks.operators.ranking import running_totals
+
 CATEGORY_COLUMNS = ["merchant_id", "country", "payment_method", "device"]
 AMOUNT = "amount_usd"
 NODE_SCHEMA = ("tree_id INT, node_id INT, feature INT, threshold DOUBLE, left_child INT, "
@@ -207,6 +209,57 @@ def anomaly_alerts(scored: DataFrame, lo: float, hi: float, scored_at, threshold
             .drop("normality"))
 
 
+def alert_quality(scored: DataFrame, median: float | None, factor: float = 10.0) -> DataFrame:
+    """One row: how well alerts find amounts above ``factor`` times the median."""
+    inflated = F.col("amount_usd") > F.lit(median).cast("double") * factor
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(inflated).alias("inflated"),
+        F.count_if(F.col("alert") == 1).alias("alerts"),
+        F.count_if(inflated & (F.col("alert") == 1)).alias("inflated_alerts"),
+        F.avg(F.when(inflated, F.col("anomaly_score"))).alias("mean_score_inflated"),
+        F.avg(F.when(~inflated, F.col("anomaly_score"))).alias("mean_score_other"))
+    return counts.select("payments", "inflated", "alerts", "inflated_alerts",
+                         F.try_divide("inflated_alerts", "alerts").alias("alert_precision"),
+                         F.try_divide("inflated_alerts", "inflated").alias("alert_recall"),
+                         "mean_score_inflated", "mean_score_other")
+
+
+def _day_and_week_before(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts ``n`` per ``txn_date`` and ``keys`` as ``day`` and, pooled over the 7 dates before it, ``week``."""
+    later = counts.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    return (later.groupBy(F.date_add("txn_date", F.col("later")).alias("txn_date"), *keys)
+            .agg(F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("day"),
+                 F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("week")))
+
+
+def daily_stability(payments: DataFrame, categories: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Distance of each date's payments from those of the 7 dates before, per feature.
+
+    Categories: half the summed differences of shares, NULL being a value. Amounts: the largest
+    gap between the two cumulative distributions. Payments are counted per date and value first;
+    only the counts are spread over the dates that they serve as a baseline for.
+    """
+    dated = payments.withColumn("txn_date", F.to_date("txn_ts"))
+    one = F.count(F.lit(1)).alias("n")
+    volumes = (_day_and_week_before(dated.groupBy("txn_date").agg(one), []).where("day > 0")
+               .select("txn_date", F.col("day").alias("volume"), F.col("week").alias("baseline_volume")))
+    group = ["txn_date", "feature", "volume", "baseline_volume"]
+
+    def gap(day: str, week: str) -> Column:
+        return F.abs(F.try_divide(F.col(day), F.col("volume")) - F.try_divide(F.col(week), F.col("baseline_volume")))
+
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in categories]))
+    shares = dated.select("txn_date", values.alias("v")).select("txn_date", "v.*")
+    shares = _day_and_week_before(shares.groupBy("txn_date", "feature", "value").agg(one), ["feature", "value"])
+    shares = shares.join(volumes, "txn_date").groupBy(*group).agg(
+        F.when(F.col("baseline_volume") > 0, F.least(F.sum(gap("day", "week")) / 2, F.lit(1.0))).alias("distance"))
+    amounts = _day_and_week_before(dated.groupBy("txn_date", AMOUNT).agg(one), [AMOUNT])
+    amounts = amounts.join(volumes, "txn_date").withColumn("feature", F.lit(AMOUNT))
+    amounts = running_totals(amounts, AMOUNT, {"day_to": F.col("day"), "week_to": F.col("week")}, "txn_date")
+    amounts = amounts.groupBy(*group).agg(F.max(gap("day_to", "week_to")).alias("distance"))
+    return shares.unionByName(amounts).select("txn_date", "feature", "volume", "baseline_volume", "distance")
+
+
 def monitor_row(volume, mean_amount, p99, alerts, min_volume: int = 20_000, max_alert_rate: float = 0.02,
                 max_p99: float = 2000.0):
     rate = (alerts / volume) if volume else 0.0

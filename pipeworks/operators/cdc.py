@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from pipeworks.operators.relational import latest_per_key
 
@@ -113,3 +113,41 @@ def active_mrr_by_plan(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("subscriptions"),
                  F.sum("mrr_usd").cast("double").alias("mrr_usd"),
                  F.countDistinct("user_id").cast("bigint").alias("users")))
+
+
+def mrr_movements(log: DataFrame) -> DataFrame:
+    """Monthly recurring revenue from opening to closing, by kind of movement.
+
+    A subscription's state at a month's end is its highest-``cdc_id`` record emitted by then.
+    The log is first reduced to one record per subscription and month. Records whose payload
+    has no key change nothing.
+    """
+    records = log.where(F.col("table_name") == "subscriptions").select(
+        "cdc_id", F.trunc(iso_to_utc("emitted_at"), "month").alias("month"),
+        F.from_json("payload_json", SUBSCRIPTION_PAYLOAD).alias("p"))
+    revenue = F.when(F.col("p.status") == "active", F.coalesce("p.mrr_usd", F.lit(0.0))).otherwise(F.lit(0.0))
+    monthly = (records.where(F.col("p.sub_id").isNotNull())
+               .groupBy(F.col("p.sub_id").alias("sub_id"), "month")
+               .agg(F.max(F.struct("cdc_id", revenue.alias("mrr"))).alias("newest")))
+    by_month = Window.partitionBy("sub_id").orderBy("month")
+    states = (monthly.withColumn("after", F.max("newest").over(by_month)["mrr"])
+              .withColumn("before", F.lag("after", 1, 0.0).over(by_month)))
+    before, after = F.col("before"), F.col("after")
+    rise, fall = after > before, after < before
+    moves = states.groupBy("month").agg(
+        F.sum(F.when(rise & (before == 0), after - before)).alias("new_mrr"),
+        F.sum(F.when(rise & (before != 0), after - before)).alias("expansion_mrr"),
+        F.sum(F.when(fall & (after != 0), before - after)).alias("contraction_mrr"),
+        F.sum(F.when(fall & (after == 0), before - after)).alias("churned_mrr"),
+        F.sum((after > 0).cast("bigint") - (before > 0).cast("bigint")).alias("started"))
+    months = records.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    kinds = ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr"]
+    # One row per calendar month from here on, so one task can hold them all.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.col("new_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+    return (months.join(moves, "month", "left").fillna(0, [*kinds, "started"])
+            .withColumn("closing_mrr", F.sum(change).over(so_far))
+            .withColumn("active_subscriptions", F.sum("started").over(so_far))
+            .withColumn("opening_mrr", F.lag("closing_mrr", 1, 0.0).over(Window.orderBy("month")))
+            .select("month", "opening_mrr", *kinds, "closing_mrr", "active_subscriptions"))

@@ -126,3 +126,25 @@ def quality_report(checks: DataFrame) -> DataFrame:
         .alias("failed_checks"),
         "overall_pass",
     )
+
+
+def missing_references(rows: DataFrame, column: str, targets: DataFrame, target_column: str,
+                       name: str) -> DataFrame:
+    """One row: how many values of ``column`` have no equal in ``targets``.
+
+    Rows are counted per value before the join, so a very common value costs no more than a
+    rare one. NULL references are counted apart and not checked.
+    """
+    per_value = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    known = targets.select(F.col(target_column).alias("value")).distinct().withColumn("known", F.lit(True))
+    null, missing = F.col("value").isNull(), F.col("value").isNotNull() & F.col("known").isNull()
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    counts = per_value.join(known, "value", "left").agg(
+        total(null).alias("null_rows"), total(~null).alias("checked_rows"),
+        total(missing).alias("missing_rows"), F.count_if(missing).alias("missing_keys"))
+    return counts.select(F.lit(name).alias("reference"), "*",
+                         F.try_divide("missing_rows", "checked_rows").alias("missing_rate"),
+                         (F.col("missing_rows") == 0).alias("passed"))

@@ -147,3 +147,18 @@ def anomaly_scoring_run(spark: SparkSession, table_dir: str, out_dir: str | None
     report = persist_table(spark, monitor(spark, scored), f"{base}/monitor")
     write_json(report, f"{base}/monitor_report", single_file=True)
     return report
+
+
+def anomaly_alert_recall(spark: SparkSession, table_dir: str, out_dir: str | None = None,
+                         as_of: dt.datetime = AS_OF) -> DataFrame:
+    """How well the alerts of a freshly fitted forest find payments with inflated amounts."""
+    scored = score_payment_anomalies(spark, table_dir, out_dir, as_of)
+    return A.alert_quality(scored, interpolated_quantile(scored, "amount_usd", 0.5))
+
+
+def payment_stability_report(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily distance of every payment feature from the week before; also written as JSON."""
+    base = run_dir(spark, "payment-stability", out_dir)
+    report = persist_table(spark, A.daily_stability(_payments(spark, table_dir)), f"{base}/stability")
+    write_json(report, f"{base}/report")
+    return report

@@ -88,6 +88,10 @@ def active_mrr_by_plan(spark: SparkSession, table_dir: str) -> DataFrame:
     return C.active_mrr_by_plan(state.subscriptions(), state.users())
 
 
+def mrr_movements_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
+    return C.mrr_movements(_log(spark, table_dir))
+
+
 def cdc_stream_replication(spark: SparkSession, table_dir: str, out_dir: str | None = None,
                            files_per_batch: int = 1) -> DataFrame:
     """Both replicas after the change-log files went through as a stream: a row per key."""

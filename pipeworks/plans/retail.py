@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pipeworks.operators import quality as Q
 from pipeworks.operators import retail as R
 from pipeworks.operators import scd2 as S
 from pipeworks.operators.loading import latest_extract_rows, load_stats, tag_rejects
 from pipeworks.plans.common import load, persist_table, run_dir
-from pipeworks.sources.sinks import write_csv
+from pipeworks.sources.sinks import write_csv, write_json
 from pipeworks.sources.tables import table_exists
 
 FACT_COLUMNS = ["order_id", "category", "brand", "net_revenue", "cogs", "units"]
@@ -246,6 +248,26 @@ def mart_tests(spark: SparkSession, table_dir: str) -> DataFrame:
     return run_mart_tests(fact, current_customer_dimension(spark, table_dir))
 
 
+REFERENCES = [
+    # (referring table, its column, target table, target column)
+    ("order_lines", "order_id", "shop_orders", "order_id"),
+    ("order_lines", "sku", "products", "sku"),
+    ("shop_orders", "customer_id", "shop_customers", "customer_id"),
+    ("daily_order_facts", "customer_id", "shop_customers", "customer_id"),
+]
+
+
+def retail_reference_check(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every reference between the retail tables; also written as a JSON report."""
+    checks = [Q.missing_references(*load(spark, table_dir, table), column, *load(spark, table_dir, target),
+                                   target_column, f"{table}.{column}")
+              for table, column, target, target_column in REFERENCES]
+    base = run_dir(spark, "retail-references", out_dir)
+    stored = persist_table(spark, reduce(DataFrame.unionByName, checks), f"{base}/checks")
+    write_json(stored, f"{base}/report", single_file=True)
+    return stored
+
+
 # --- the whole job -------------------------------------------------------------------
 
 def retail_elt_run(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -66,3 +66,18 @@ def test_forest_ranks_planted_outliers_and_is_deterministic(spark, tmp_out):
     assert set(top) == {"x0", "x1", "x2"}
     b = anomaly.score_payments(spark, df.repartition(7), f"{tmp_out}/m", f"{tmp_out}/s2")
     assert a.exceptAll(b).count() == 0
+
+
+def test_alert_quality_counts(spark):
+    rows = [(10.0, 0.1, 0), (10.0, 0.9, 1), (101.0, 1.0, 1), (100.0, 0.5, 0), (500.0, 0.7, 0)]
+    scored = spark.createDataFrame(rows, "amount_usd DOUBLE, anomaly_score DOUBLE, alert INT")
+    row = A.alert_quality(scored, 10.0).first()
+    assert tuple(row)[:6] == (5, 2, 2, 1, 0.5, 0.5)
+    assert abs(row.mean_score_inflated - 0.85) < 1e-12 and abs(row.mean_score_other - 0.5) < 1e-12
+    empty = A.alert_quality(scored.limit(0), None).first()
+    assert tuple(empty) == (0, 0, 0, 0, None, None, None, None)
+
+
+def test_alerts_find_inflated_payments(spark, sf001):
+    row = anomaly.anomaly_alert_recall(spark, sf001).first()
+    assert row.alerts >= 1 and row.mean_score_inflated > row.mean_score_other

@@ -87,3 +87,24 @@ def test_crash_before_the_audit_is_made_up_for(spark, sf001, tmp_out, monkeypatc
     whole = cdc.replicate_log(spark, log, f"{tmp_out}/whole")
     assert state.users().exceptAll(whole.users()).count() == 0
     assert state.audit().count() == log.count()
+
+
+def _subscription(sub_id, status, mrr):
+    return json.dumps({"sub_id": sub_id, "user_id": 1, "plan": "pro", "status": status, "mrr_usd": mrr})
+
+
+def test_revenue_movements(spark):
+    log = spark.createDataFrame([
+        (1, "subscriptions", "I", "1", _subscription(1, "active", 19.0), "2025-01-10T00:00:00Z"),
+        (2, "subscriptions", "I", "2", _subscription(2, "trial", 49.0), "2025-01-31T23:59:59Z"),
+        # an hour before midnight in UTC, so still January
+        (3, "subscriptions", "U", "1", _subscription(1, "active", 49.0), "2025-02-01T00:30:00+02:00"),
+        (5, "subscriptions", "U", "1", _subscription(1, "active", 19.0), "2025-03-02T00:00:00Z"),
+        # a lower id emitted later does not replace a newer state
+        (4, "subscriptions", "U", "1", _subscription(1, "canceled", 0.0), "2025-03-03T00:00:00Z"),
+        (6, "subscriptions", "U", "2", _subscription(2, "active", 49.0), "2025-03-04T00:00:00Z"),
+        (7, "subscriptions", "U", "2", _subscription(2, "canceled", 49.0), "2025-04-04T00:00:00Z"),
+    ], LOG)
+    rows = [tuple(r)[1:] for r in C.mrr_movements(log).orderBy("month").collect()]
+    assert rows == [(0, 49, 0, 0, 0, 49, 1), (49, 0, 0, 0, 0, 49, 1), (49, 49, 0, 30, 0, 68, 2), (68, 0, 0, 0, 49, 19, 1)]
+    assert C.mrr_movements(log.limit(0)).collect() == []
