@@ -2,8 +2,9 @@
 
 A text's features are its distinct words, word pairs and pairs around one skipped word,
 hashed to ``2**FEATURE_BITS`` slots. Training goes through the examples one by one with a
-learning rate per slot; the L1 penalty leaves most slots at zero, so the fitted weights
-are a short list that travels with the scoring tasks. Scoring reads whole texts.
+learning rate per slot. Every slot takes part, however few texts have it: the L1 penalty
+leaves those that tell little at zero, so the fitted weights are a short list that travels
+with the scoring tasks. Scoring reads whole texts.
 
 A null or empty text has no features and scores the model's base rate.
 """
@@ -24,8 +25,6 @@ FEATURE_BITS = 20
 #: The model is fitted on about this many labelled texts at most, drawn by a hash of the
 #: text; further labels would not change a model of this size.
 TRAINING_TEXTS = 10_000
-#: A slot takes part once so many training texts have it; rarer ones only recall their text.
-SEEN_IN = 20
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 4.0, 1.0
 
@@ -89,10 +88,7 @@ def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features += [np.append(x & (constant - 1), constant).astype(np.int32) for x in parts]
     if not features:
         return
-    seen = np.zeros(1 + (1 << FEATURE_BITS), np.int64)
-    for slots in features:
-        seen[slots] += 1
-    model = _fit([(x[seen[x] >= SEEN_IN], y) for x, y in zip(features, labels, strict=True)])
+    model = _fit(list(zip(features, labels, strict=True)))
     yield pa.RecordBatch.from_arrays(
         [
             pa.array(np.append(model.slots, -1)),
