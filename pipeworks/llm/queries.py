@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipeworks.llm import chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, personal_data, repeated_passages, sharding, toxicity
+from pipeworks.llm import alignment, chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, personal_data, repeated_passages, sharding, toxicity
 from pipeworks.sources.tables import read_table
 
 SHARDS = 8
@@ -115,3 +115,9 @@ def personal_data_spans(spark: SparkSession, table_dir: str) -> DataFrame:
         F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
         listed(F.concat("spans", "terms")).alias("spans"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's tokens by two tokenizers, grouped where both end, and how they are linked."""
+    docs = read_table(spark, table_dir, "documents")
+    return alignment.token_alignment(docs, *alignment.tokenizer_files())
