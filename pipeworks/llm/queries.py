@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipeworks.llm import alignment, chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, personal_data, repeated_passages, sharding, toxicity
+from pipeworks.llm import alignment, chat, decontamination, embedding_links as embeddings, licenses, minhash, mixing, page_text, personal_data, repeated_passages, sharding, toxicity, whitening
 from pipeworks.sources.tables import read_table
 
 SHARDS = 8
@@ -121,3 +121,14 @@ def tokenizer_alignment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's tokens by two tokenizers, grouped where both end, and how they are linked."""
     docs = read_table(spark, table_dir, "documents")
     return alignment.token_alignment(docs, *alignment.tokenizer_files())
+
+
+def whitened_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every embedding on the leading components of their covariance, scaled to unit variance."""
+    return whitening.whitened(read_table(spark, table_dir, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every web page's main text and its length."""
+    found = page_text.page_texts(read_table(spark, table_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
