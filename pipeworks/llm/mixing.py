@@ -29,6 +29,11 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def longer_first(text: Column) -> Column:
+    """A preference for longer texts: inclusion odds that grow with the logarithm of their words."""
+    return F.log2(n_words(text) + 2)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, at_most: float) -> DataFrame:
     """Targets for the sources in ``sizes`` (source, source_size), as ``target``.
 

@@ -47,7 +47,8 @@ def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's words and how many of them a mixture of sources by weight takes."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", "source", "text")
-    mixed = mixing.with_copies(docs, mixing.mixing_plan(docs))
+    longer = mixing.longer_first(F.col("text"))
+    mixed = mixing.with_copies(docs, mixing.mixing_plan(docs, preference=longer), longer)
     size = mixing.n_words(F.col("row.text"))
     return mixed.select(
         "row.doc_id", size.alias("size"), "source_size", "target", (size * F.col("n_copies")).alias("taken")
