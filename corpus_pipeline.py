@@ -3,8 +3,9 @@
 Each stage takes the documents its predecessor kept and returns those it keeps itself, with
 the same columns; the last adds the shard. Between stages the documents are written to the
 cluster's shared folder, so a later failure starts from files and not from the beginning.
-Rows with a null ``text`` or ``source`` pass through; a stage given an empty table returns
-an empty table.
+Rows with a null ``text`` pass the filters unless texts without any word count as toxic.
+Mixing draws null and empty texts, and those of the null source, like any others, so it may
+repeat them. A stage given an empty table returns an empty table.
 """
 
 from __future__ import annotations
@@ -38,8 +39,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Take each source up to its target weight; a document taken twice appears twice."""
-    return mixing.mixture(docs, mixing.mixing_plan(docs))
+    """Take each source up to its target weight, longer documents sooner.
+
+    A document taken twice appears twice. A source without any word is left out.
+    """
+    longer = mixing.longer_first(F.col("text"))
+    return mixing.mixture(docs, mixing.mixing_plan(docs, preference=longer), longer)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
