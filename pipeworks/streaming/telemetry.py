@@ -119,26 +119,3 @@ def ingest_batch(state: TelemetryState, landed: DataFrame, run_at: dt.datetime)
           f"{state.root}/events", f"{state.root}/rollups/v={n}")], COMMIT_SCHEMA)
     log.write.mode("append").parquet(f"{state.root}/commits")  # the commit point
     return log
-
-
-def start_telemetry_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint: str,
-                           schema: str, run_at: dt.datetime, max_files_per_trigger: int = 1000):
-    """Ingest JSON-lines files landing in ``landing_dir`` as a stream of micro-batches.
-
-    The file name and modification time come from the file source's metadata, and line
-    numbers from the row position within the file. Structured Streaming does not re-read
-    a file rewritten under the same name, so rewritten files go through ``ingest_batch``
-    in a batch run instead, where the manifest detects them.
-    """
-    state = TelemetryState(spark, state_root)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .json(landing_dir)
-              .select("*", F.col("_metadata.file_path").alias("landing_file"),
-                      F.col("_metadata.file_modification_time").alias("file_modified_at")))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        by_file = Window.partitionBy("landing_file", "file_modified_at").orderBy(F.monotonically_increasing_id())
-        ingest_batch(state, batch.withColumn("line_no", F.row_number().over(by_file)), run_at)
-
-    return (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())

@@ -1,9 +1,14 @@
 import datetime as dt
+from pathlib import Path
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from pipeworks.operators import telemetry as T
 from pipeworks.sources.tables import SCHEMAS, read_table
+from pipeworks.plans.telemetry import run_ingest
+from pipeworks.streaming.landed_files import LandedTelemetry, land_files
 from pipeworks.streaming.telemetry import TelemetryState, ingest_batch
 
 RUN_AT = dt.datetime(2025, 4, 1)
@@ -73,3 +78,54 @@ def test_changed_file_detection(spark):
     prints = T.version_fingerprints(df)
     out = {r.landing_file: r.is_new for r in T.changed_files(prints, T.manifest_as_of(prints, m1)).collect()}
     assert out == {"edit": False, "late": True}
+
+
+def _same(a, b):
+    a, b = a.select(*b.columns), b
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("folder, files_per_batch", [("sf0.01", 5000), ("sf0.001", 7), ("odd", 5000)])
+def test_file_stream_equals_batch_ingest(spark, tmp_out, folder, files_per_batch):
+    from conftest import data_root
+
+    table_dir = str(data_root() / folder)
+    wanted = run_ingest(spark, table_dir)
+    land_files(read_table(spark, table_dir, "device_readings"), f"{tmp_out}/landing")
+    landed = LandedTelemetry(spark, f"{tmp_out}/landing", f"{tmp_out}/state", key_ranges=8)
+    landed.ingest(files_per_batch)
+    assert _same(landed.events(), wanted.events())
+    rounded = [F.round("avg_temp_c", 9).alias("avg_temp_c"), "device_id", "window_start", "event_count", "max_vibration", "min_battery"]
+    assert _same(landed.rollups().select(*rounded), wanted.rollups().select(*rounded))
+
+
+def test_small_batch_rewrites_its_own_key_range(spark, tmp_out, monkeypatch):
+    m1, m2, m3 = (dt.datetime(2025, 1, 1, 0, i) for i in (1, 2, 3))
+    landing, state = f"{tmp_out}/landing", f"{tmp_out}/state"
+    first = [_r("a", m2, i, f"e{i}", "2025-01-01T00:06:00Z", float(i)) for i in range(60)]
+    land_files(_rows(spark, first), landing)
+    landed = LandedTelemetry(spark, landing, state, key_ranges=16)
+    landed.ingest()
+
+    def files():
+        return {str(p) for p in Path(state).rglob("*.parquet")}
+
+    before = files()
+    landed.ingest()  # no new file
+    assert files() == before
+
+    # The same name lands again, with a reading from before and one from after the stored one.
+    land_files(_rows(spark, [_r("a", m1, 1, "e5", "2025-01-01T00:06:00Z", 50.0)]), landing)
+    land_files(_rows(spark, [_r("a", m3, 1, "e5", "2025-01-01T00:09:00Z", 70.0)]), landing)
+    update = landed.parts.update
+    monkeypatch.setattr(landed.parts, "update", lambda *_: 1 / 0)
+    with pytest.raises(Exception):
+        landed.ingest()  # breaks after the events, before the rollups
+    monkeypatch.setattr(landed.parts, "update", update)
+    landed.ingest()
+    new = {p for p in files() - before if "/events/data/" in p}
+    assert before <= files() and len({Path(p).parent.name for p in new}) == 1
+    readings = {r.event_id: r.temperature_c for r in landed.events().collect()}
+    assert readings == {f"e{i}": float(i) for i in range(60)} | {"e5": 50.0}
+    (cell,) = landed.rollups().collect()
+    assert cell.event_count == 60 and cell.avg_temp_c == pytest.approx(sum(readings.values()) / 60)
