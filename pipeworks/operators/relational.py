@@ -25,16 +25,6 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def unseen_rows(batch: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``existing`` (null-safe left anti join)."""
-    return batch.join(existing.select(*key).distinct(), list(key), "left_anti")
-
-
-def merge_insert_only(existing: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Existing rows plus the batch rows with unseen keys; the first stored row wins."""
-    return existing.unionByName(unseen_rows(batch, existing, key))
-
-
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 

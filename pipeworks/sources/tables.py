@@ -7,7 +7,10 @@ with the session zone pinned to UTC they read as ``TIMESTAMP``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pipeworks.session import use_utc
 
@@ -60,20 +63,32 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
+#: CSV that keeps every value: quotes are doubled, outer white space, line breaks and microseconds stay.
+CSV_FORMAT = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read headered CSV files with a declared schema; the header must name the columns.
+    """Read headered CSV files with the columns of ``schema``, matched by name.
 
-    ``enforceSchema=False`` makes Spark check the header against the schema, so swapped
-    columns fail instead of binding by position.
+    The files of one call share one header; a file with another one stops the read, and so
+    does a missing column or a value that doesn't fit its type. Further columns are left
+    out. An empty field is NULL, a quoted empty field is an empty text.
     """
     use_utc(spark)
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_FORMAT).option("multiLine", True)
+    # No text can equal a value made up for this read, so none is taken for NULL.
+    reader = reader.option("nullValue", uuid.uuid4().hex)
+    declared = StructType.fromDDL(schema)
+    found = reader.option("inferSchema", False).csv(path).columns
+    if missing := [c for c in declared.names if c not in found]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    fields = [declared[c] if c in declared.names else StructField(c, StringType()) for c in found]
+    reader = reader.option("enforceSchema", False).option("mode", "FAILFAST")
+    return reader.schema(StructType(fields)).csv(path).select(*declared.names)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
