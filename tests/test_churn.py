@@ -133,3 +133,43 @@ def test_value_unseen_in_training_has_no_slot(spark):
     risks = {r.churn_risk for r in churn_probability(model, new, ["x"]).collect()}
     only_x = 1 / (1 + math.exp(-model.stages[-1].intercept - model.stages[-1].coefficients[2]))
     assert sorted(risks) == pytest.approx([only_x] * len(risks))
+
+
+def test_features_over_time_equal_features_of_the_time(spark, sf001, tmp_out):
+    """Later usage never changes an earlier date's row, and the report matches a plain count."""
+    import datetime as dt
+    import json
+    from pathlib import Path
+
+    from pipeworks.plans.churn import performance_over_time
+
+    usage = read_table(spark, sf001, "usage_daily")
+    first, last = usage.agg(F.min("event_date"), F.max("event_date")).first()
+    weekly = C.weekly_features(usage)
+    dates = sorted(r[0] for r in weekly.select("scoring_date").distinct().collect())
+    assert dates[0] == first + dt.timedelta(days=29) and dates[-1] > last - dt.timedelta(days=7)
+    assert {(b - a).days for a, b in zip(dates, dates[1:])} == {7}
+    exact = ["user_id", "plan", "country", "tenure_end", "sessions_30", "tickets_30", "days_active_30", "churn_30d"]
+    for date in (dates[0], dates[5], dates[-1]):
+        then = C.usage_features(usage.where(F.col("event_date") <= F.lit(date))).select(exact)
+        now = weekly.where(F.col("scoring_date") == F.lit(date)).select(exact)
+        assert now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
+
+    report = {r.scoring_date: r for r in performance_over_time(spark, usage, tmp_out).collect()}
+    assert sorted(report) == dates
+    scores = spark.read.parquet(f"{tmp_out}/scores").toPandas()
+    for date, part in scores.groupby("scoring_date"):
+        pairs = list(zip(part.churn_risk, part.churn_30d == 1))
+        r = report[date]
+        assert (r.users, r.churners) == (len(part), sum(y for _, y in pairs))
+        assert r.roc_auc == pytest.approx(_auc(pairs))
+        assert r.accuracy == pytest.approx(sum((p >= 0.5) == y for p, y in pairs) / len(pairs))
+        assert r.mean_risk == pytest.approx(part.churn_risk.mean())
+    (file,) = Path(f"{tmp_out}/report_json").glob("*.json")
+    assert [json.loads(x)["scoring_date"] for x in file.read_text().splitlines()] == [str(d) for d in dates]
+
+
+def test_report_of_no_usage_is_empty(spark, sf001, tmp_out):
+    from pipeworks.plans.churn import performance_over_time
+
+    assert performance_over_time(spark, read_table(spark, sf001, "usage_daily").limit(0), tmp_out).count() == 0
