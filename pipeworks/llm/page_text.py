@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pipeworks.llm.storage import stored
 
 LEAST_PAGES = 10
+HOST_PARTS = 32
 #: Of a host's running text; an element that holds this much holds the main text.
 MAIN_SHARE = 0.7
 
@@ -204,7 +205,10 @@ def host_templates(pages: DataFrame) -> DataFrame:
         F.xxhash64(F.filter("tokens.token", lambda t: F.array_contains(c["members"], t))).alias("order"),
         F.exists("tokens.token", lambda t: F.array_contains(c["members"], t)).alias("here"),
     ))
-    orders = seen.join(classes, "host").select("host", F.explode(order).alias("c")).where("c.here")
+    # Every part of a large host meets a copy of its few classes.
+    classes = classes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    parts = seen.withColumn("part", F.pmod(F.xxhash64("page"), F.lit(HOST_PARTS)))
+    orders = parts.join(classes, ["host", "part"]).select("host", F.explode(order).alias("c")).where("c.here")
     valid = orders.groupBy("host", "c.vector").agg(F.min("c.order").alias("a"), F.max("c.order").alias("b")).where("a = b")
     template = frequent.join(valid.select("host", "vector"), ["host", "vector"])
     once = (F.col("n") == F.col("size")) & (F.col("times") == 1)
