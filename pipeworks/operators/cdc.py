@@ -52,16 +52,18 @@ def decode_subscriptions(log: DataFrame) -> DataFrame:
                     iso_to_utc("p.ended_at").alias("ended_at")))
 
 
-def cdc_upsert(target: DataFrame, decoded: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Whole-row upsert: each key's highest-``cdc_id`` change replaces the stored row.
+def replica_changes(decoded: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Decoded changes as replica rows, each with the ``_cdc_id`` that writes it."""
+    return decoded.where(F.col(key).isNotNull()).select(*columns, F.col("cdc_id").alias("_cdc_id"))
 
-    ``target`` carries the ``_cdc_id`` that wrote each row, so replaying a batch that was
-    already applied changes nothing and an older change never overwrites a newer one.
-    Nothing is deleted; an update to an unknown key inserts it.
+
+def newest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Whole-row upsert: of a key's stored row and its changes, the one with the highest ``_cdc_id``.
+
+    Replaying a batch that was already applied changes nothing, and an older change never
+    overwrites a newer one. Nothing is deleted; an update to an unknown key inserts it.
     """
-    changes = decoded.where(F.col(key).isNotNull()).select(*columns, F.col("cdc_id").alias("_cdc_id"))
-    candidates = target.select(*columns, "_cdc_id").unionByName(changes)
-    return latest_per_key(candidates, [key], ["_cdc_id"])
+    return latest_per_key(rows, [key], ["_cdc_id"])
 
 
 def cdc_audit(changes: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -84,6 +84,10 @@ def index_rows(norms: DataFrame, registry: DataFrame) -> DataFrame:
                     F.lit(DIM).alias("dim"), "l2norm"))
 
 
+#: Scores that follow each other this closely tie.
+TIE = 1e-12
+
+
 def cosine_top_k(query_postings: DataFrame, chunk_postings: DataFrame, norms: DataFrame,
                  first_chunks: list[tuple[str, int]], query_ids: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` chunks per query by cosine over bucket counts.
@@ -108,6 +112,14 @@ def cosine_top_k(query_postings: DataFrame, chunk_postings: DataFrame, norms: Da
              .select("query_id", "c.filename", "c.chunk_index", F.lit(0.0).alias("score")))
     candidates = (scored.unionByName(zeros).groupBy("query_id", *CHUNK_KEY)
                   .agg(F.max("score").alias("score")))
-    rank = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), *CHUNK_KEY)
-    return (candidates.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+    query = Window.partitionBy("query_id")
+    # A coarse rank first: it lets each task drop most chunks before they are shuffled by query.
+    coarse = F.rank().over(query.orderBy(F.desc(F.floor(F.col("score") * 1e9))))
+    near = candidates.withColumn("_coarse", coarse).where(F.col("_coarse") <= k).drop("_coarse")
+    falling = query.orderBy(F.desc("score"))
+    step = (F.lag("score").over(falling) - F.col("score") > TIE).cast("int")
+    level = F.sum(F.coalesce("_step", F.lit(0))).over(falling)
+    levels = near.withColumn("_step", step).withColumn("_level", level)
+    return (levels.withColumn("rank", F.row_number().over(query.orderBy("_level", *CHUNK_KEY)))
+            .where(F.col("rank") <= k).drop("_step", "_level")
             .withColumn("rank", F.col("rank").cast("int")))

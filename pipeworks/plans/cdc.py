@@ -93,7 +93,7 @@ def mrr_movements_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def cdc_stream_replication(spark: SparkSession, table_dir: str, out_dir: str | None = None,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int = 1000) -> DataFrame:
     """Both replicas after the change-log files went through as a stream: a row per key."""
     base = run_dir(spark, "cdc_stream", out_dir)
     use_utc(spark)

@@ -50,11 +50,20 @@ def monthly_kpis(spark: SparkSession, table_dir: str, out_dir: str | None = None
     return stored
 
 
-def negative_revenue_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Revenue-fact rows with negative net revenue (the business-rule test's failures)."""
+def negative_revenue_rows(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Revenue-fact rows with negative net revenue.
+
+    A JSON report beside the rows says whether the rule failed, and on how many of them.
+    """
     orders, lines, products = load(spark, table_dir, "shop_orders", "order_lines", "products")
     fact = R.order_revenue_fact(orders, lines, products)
-    return R.violating_rows(fact, "net_revenue < 0").select(*FACT_COLUMNS)
+    base = run_dir(spark, "negative-revenue", out_dir)
+    rows = R.violating_rows(fact, "net_revenue < 0").select(*FACT_COLUMNS)
+    stored = persist_table(spark, rows, f"{base}/rows")
+    report = stored.agg(F.lit("net_revenue >= 0").alias("rule"), F.count("*").alias("failures"),
+                        (F.count("*") > 0).alias("failed"))
+    write_json(report, f"{base}/report", single_file=True)
+    return stored
 
 
 def stage_customers(spark: SparkSession, table_dir: str) -> DataFrame:

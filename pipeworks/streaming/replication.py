@@ -1,30 +1,36 @@
 """Change-log replication as rerunnable micro-batches.
 
-State lives under one folder: the append-only audit of applied records, a snapshot of each
-replica per batch (``users/v=<batch>``), and the commits of each target, which name its
-latest snapshot and mark. Nothing that a reader may use is overwritten.
+State lives under one folder: the append-only audit of applied records, both replicas, and
+the commits of each target with its mark. The replicas are split by key, and a batch reads
+and rewrites only the parts that hold its keys. Nothing that a reader may use is overwritten.
 
 What is pending is what the audit lacks, so records that arrive late with a lower
-``cdc_id`` are applied too. The audit is written last: after a crash the batch is pending
+``cdc_id`` are applied too; only for them is the audit searched. The audit is written last: after a crash the batch is pending
 again, and the upsert absorbs it (it keeps the highest ``cdc_id`` per key).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pipeworks.operators import cdc as C
 from pipeworks.sources.tables import table_exists
+from pipeworks.streaming.keyed_table import KeyedTable
 
 TARGETS = ("users", "subscriptions", "audit")
 
 
 class ReplicationState:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key_ranges: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.replicas = {
+            "users": KeyedTable(spark, f"{self.root}/users", C.USER_REPLICA, "user_id", key_ranges),
+            "subscriptions": KeyedTable(spark, f"{self.root}/subscriptions", C.SUBSCRIPTION_REPLICA, "sub_id", key_ranges),
+        }
 
     def _last_commit(self, target: str, column: str) -> int:
         path = f"{self.root}/commits/{target}"
@@ -43,17 +49,11 @@ class ReplicationState:
         (self.spark.createDataFrame([(version, int(last_id))], "version BIGINT, last_cdc_id BIGINT")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/commits/{target}"))
 
-    def _replica(self, target: str, schema: str) -> DataFrame:
-        version = self.version(target)
-        if version == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{target}/v={version}")
-
     def users(self) -> DataFrame:
-        return self._replica("users", C.USER_REPLICA)
+        return self.replicas["users"].read()
 
     def subscriptions(self) -> DataFrame:
-        return self._replica("subscriptions", C.SUBSCRIPTION_REPLICA)
+        return self.replicas["subscriptions"].read()
 
     def audit(self) -> DataFrame:
         path = f"{self.root}/audit"
@@ -61,16 +61,23 @@ class ReplicationState:
             return self.spark.createDataFrame([], C.AUDIT_SCHEMA)
         return self.spark.read.schema(C.AUDIT_SCHEMA).parquet(path)
 
-    def write_replica(self, target: str, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{target}/v={version}")
+    def pending(self, log: DataFrame) -> DataFrame:
+        """The records of ``log`` that the audit lacks."""
+        known = F.coalesce(F.col("cdc_id") <= self.offset("audit"), F.lit(False))
+        low, high = log.where(known).agg(F.min("cdc_id"), F.max("cdc_id")).first()
+        if low is None:
+            return log
+        applied = self.audit().where(F.col("cdc_id").between(low, high)).select("cdc_id")
+        return log.where(~known).union(log.where(known).join(applied, "cdc_id", "left_anti").select(log.columns))
 
 
 def replicate_batch(state: ReplicationState, log: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Apply the records of ``log`` that were not applied yet; returns the run report row."""
     spark = state.spark
-    version = max(state.version(t) for t in TARGETS) + 1
+    # A replica may be ahead of its commit where a run broke off between them.
+    version = 1 + max(*(state.version(t) for t in TARGETS), *(r.last_update() for r in state.replicas.values()))
     hi = max(state.offset(t) for t in TARGETS)
-    pending = log.join(state.audit().select("cdc_id"), "cdc_id", "left_anti")
+    pending = state.pending(log)
     n = unknown = 0
     if not pending.isEmpty():
         # The pending records are written once so every target reads the same rows,
@@ -81,11 +88,11 @@ def replicate_batch(state: ReplicationState, log: DataFrame, as_of: dt.datetime)
         n, last, unknown = pending.agg(F.count(F.lit(1)), F.max("cdc_id"),
                                        F.count_if(~F.col("table_name").isin("users", "subscriptions"))).first()
         hi = max(hi, last)
-        for target, replica, decode, key, cols in (
-            ("users", state.users(), C.decode_users, "user_id", C.USER_COLUMNS),
-            ("subscriptions", state.subscriptions(), C.decode_subscriptions, "sub_id", C.SUBSCRIPTION_COLUMNS),
-        ):
-            state.write_replica(target, C.cdc_upsert(replica, decode(pending), key, cols), version)
+        for target, decode, cols in (("users", C.decode_users, C.USER_COLUMNS),
+                                     ("subscriptions", C.decode_subscriptions, C.SUBSCRIPTION_COLUMNS)):
+            replica = state.replicas[target]
+            replica.update(version, C.replica_changes(decode(pending), replica.key, cols),
+                           partial(C.newest_rows, key=replica.key))
             state.commit(target, version, hi)
         C.cdc_audit(pending, as_of).write.mode("append").parquet(f"{state.root}/audit")
         state.commit("audit", version, hi)

@@ -67,7 +67,7 @@ def test_changes_since_default_mark(spark, sf001):
 def test_stream_over_files_equals_one_batch(spark, sf001, tmp_out):
     log = read_table(spark, sf001, "change_log")
     log.repartition(4, "pk").write.parquet(f"{tmp_out}/change_log.parquet")
-    streamed = cdc.cdc_stream_replication(spark, tmp_out, f"{tmp_out}/out")
+    streamed = cdc.cdc_stream_replication(spark, tmp_out, f"{tmp_out}/out", files_per_batch=1)
     state = cdc.replicate_log(spark, log, f"{tmp_out}/whole")
     whole = cdc.replica_rows(state)
     assert whole.exceptAll(streamed).count() == 0 and streamed.exceptAll(whole).count() == 0
@@ -89,6 +89,23 @@ def test_crash_before_the_audit_is_made_up_for(spark, sf001, tmp_out, monkeypatc
     assert state.audit().count() == log.count()
 
 
+def test_one_record_rewrites_one_part_of_one_replica(spark, sf001, tmp_out):
+    from pathlib import Path
+
+    log = read_table(spark, sf001, "change_log")
+    state = ReplicationState(spark, tmp_out, key_ranges=16)
+    replicate_batch(state, log, AS_OF)
+
+    def parts():
+        return {p.parent for t in ("users", "subscriptions") for p in Path(f"{tmp_out}/{t}/data").rglob("*.parquet")}
+
+    before = parts()
+    change = log.where("table_name = 'users' AND pk IS NOT NULL").limit(1).withColumn("cdc_id", F.lit(10**9).cast("long"))
+    replicate_batch(state, change, AS_OF)
+    assert before <= parts() and len(parts() - before) == 1
+    assert state.users().where("_cdc_id = 1000000000").count() == 1
+
+
 def _subscription(sub_id, status, mrr):
     return json.dumps({"sub_id": sub_id, "user_id": 1, "plan": "pro", "status": status, "mrr_usd": mrr})
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pipeworks.operators import retail as R
 from pipeworks.plans import retail
+from pipeworks.sources.tables import read_table
 
 
 def _orders_lines(spark, orders, lines):
@@ -73,3 +74,18 @@ def test_mart_tests_and_load(spark, sf001, tmp_out):
     retail.retail_raw_load(spark, sf001, tmp_out).collect()
     assert spark.read.parquet(f"{tmp_out}/orders").count() == loaded
     assert loaded == stats["orders"].loaded_rows
+
+
+def test_negative_revenue_is_reported_as_a_failure(spark, sf001, tmp_out):
+    rows = retail.negative_revenue_rows(spark, sf001, tmp_out).count()
+    (report,) = spark.read.json(f"{tmp_out}/report").collect()
+    assert rows > 0 and (report.failed, report.failures) == (True, rows)
+
+
+def test_first_customer_versions_are_the_first_extract(spark, sf001):
+    raw = read_table(spark, sf001, "shop_customers")
+    first = raw.where(F.col("extract_date") == F.lit(raw.agg(F.min("extract_date")).first()[0]))
+    versions = retail.customer_scd2_initial(spark, sf001)
+    assert versions.count() == first.select("customer_id").distinct().count()
+    wanted = {r.customer_id: (r.state, r.segment) for r in first.collect()}
+    assert {r.customer_id: (r.state, r.segment) for r in versions.collect()} == wanted

@@ -129,3 +129,14 @@ def test_broken_refresh_leaves_the_index_as_it_was(spark, tmp_out, monkeypatch):
     assert index.last_run() == 2
     runs = {r.run: (r.documents, r.chunks, r.vectors) for r in spark.read.parquet(f"{tmp_out}/runs").collect()}
     assert runs == {1: (3, 2, 2), 2: (2, 2, 2)}
+
+
+def test_scores_closer_than_the_limit_tie(spark):
+    """Two chunks score the same but for rounding; the one that sorts first by name wins."""
+    from pipeworks.operators import search as X
+
+    postings = spark.createDataFrame([("b", 0, 1, 1), ("a", 0, 1, 1), ("c", 0, 1, 1)], "filename string, chunk_index int, bucket int, tf int")
+    norms = spark.createDataFrame([("b", 0, 2.0), ("a", 0, 2.0 + 1e-12), ("c", 0, 1.9)], "filename string, chunk_index int, l2norm double")
+    query = spark.createDataFrame([(1, 1, 1)], "query_id long, bucket int, tf int")
+    hits = X.cosine_top_k(query, postings, norms, [], query.select("query_id"), 3).orderBy("rank").collect()
+    assert [h.filename for h in hits] == ["c", "a", "b"]
