@@ -8,8 +8,9 @@ values. The candidates are then verified: summed smaller weights of the runs ove
 larger ones must reach 0.8. A run weighs more the fewer items have it.
 
 Windows that share no run with any item cannot reach that, so none is built for them.
-Items of fewer than five words have no run and are not searched for. Null and empty texts
-hold no item.
+Items of fewer than five words have no run. ``held_phrases`` finds them, as whole phrases:
+such words stand in many texts that never saw the benchmark, so they are searched for apart.
+Null and empty texts hold no item, and items without a word are in no text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pipeworks.llm.words import distinct, shingle_hashes, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCKS, BLOCK_RADIUS = 8, 2
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Items that one pass over the documents searches for; more items take more passes.
@@ -180,3 +182,57 @@ def _leaks_of_pass(index: ItemIndex, text: Column) -> Column:
 def leaked_items(indexes: list[ItemIndex], text: Column) -> Column:
     """The items a text holds: each one's id, first word, length and similarity."""
     return F.concat(F.array().cast(LEAK), *(_leaks_of_pass(x, text) for x in indexes))
+
+
+def short_items(items: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length below five words, the hashes of the items that long, sorted, and their ids."""
+    n_words = F.regexp_count("text", F.lit(WORD))
+    few = items.where("item_id IS NOT NULL").where(n_words.between(1, SHINGLE_WORDS - 1))
+    rows = few.select("item_id", "text").distinct().toArrow()
+    ids, found = rows["item_id"].to_numpy(), {n: [] for n in range(1, SHINGLE_WORDS)}
+    first = 0
+    for piece in slices(rows["text"].combine_chunks()):
+        words, bounds = word_hashes(piece)
+        for n in found:
+            runs, cuts = shingle_hashes(words, bounds, n)
+            own = np.flatnonzero(np.diff(bounds) == n)
+            found[n].append((runs[cuts[own]], ids[first + own]))
+        first += len(piece)
+    out = {}
+    for n, parts in found.items():
+        hashes, owners = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [])
+        if len(hashes):
+            order = np.lexsort((owners, hashes))
+            out[n] = hashes[order], owners[order]
+    return out
+
+
+def held_phrases(phrases: dict[int, tuple[np.ndarray, np.ndarray]], text: Column) -> Column:
+    """The short items whose words stand in a text one after the other, each with its first place."""
+    if not phrases:
+        return F.array().cast(LEAK)
+
+    @F.arrow_udf(LEAK)
+    def find(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            out: list[list[dict]] = []
+            for piece in slices(texts):
+                words, bounds = word_hashes(piece)
+                found: list[list[dict]] = [[] for _ in range(len(piece))]
+                for n, (hashes, owners) in phrases.items():
+                    runs, cuts = shingle_hashes(words, bounds, n)
+                    at = np.flatnonzero(np.isin(runs, hashes))
+                    doc = np.searchsorted(cuts, at, "right") - 1
+                    order = np.lexsort((at, runs[at], doc))
+                    at, doc = at[order], doc[order]
+                    same = (doc[1:] == doc[:-1]) & (runs[at[1:]] == runs[at[:-1]])
+                    for i in np.flatnonzero(np.append(True, ~same)[: len(at)]):
+                        known = slice(*(np.searchsorted(hashes, runs[at[i]], side) for side in ("left", "right")))
+                        start = int(at[i] - cuts[doc[i]])
+                        found[doc[i]] += [
+                            {"item_id": int(x), "start": start, "n_words": n, "similarity": 1.0} for x in owners[known]
+                        ]
+                out += found
+            yield pa.array(out, LEAK_ARROW)
+
+    return find(text)

@@ -185,6 +185,7 @@ def _commons() -> list[Rule]:
             out.append(Rule(label, "creative commons", rf"creative commons {words}(?: license)? {number}", 0.95))
             out.append(Rule(label, "creativecommons", rf"creativecommons org licenses {short} {number}", 1.0))
         out.append(Rule(f"cc-{kind}", "creative commons", rf"creative commons {words}", 0.8))
+        out.append(Rule(f"cc-{kind}", "cc by", f"cc {short}", 0.8))
     return out
 
 

@@ -57,9 +57,13 @@ def source_mixture(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every benchmark item found in a document: a row for each document and item."""
-    indexes = decontamination.item_indexes(read_table(spark, table_dir, "benchmark"))
+    items, text = read_table(spark, table_dir, "benchmark"), F.col("text")
     docs = read_table(spark, table_dir, "documents")
-    leaks = docs.select("doc_id", F.explode(decontamination.leaked_items(indexes, F.col("text"))).alias("leak"))
+    found = F.concat(
+        decontamination.leaked_items(decontamination.item_indexes(items), text),
+        decontamination.held_phrases(decontamination.short_items(items), text),
+    )
+    leaks = docs.select("doc_id", F.explode(found).alias("leak"))
     return leaks.select("doc_id", "leak.*")
 
 
