@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from pipeworks.operators.ranking import running_totals
+from pipeworks.operators.ranking import running_totals, sorted_position
 
 CATEGORY_COLUMNS = ["merchant_id", "country", "payment_method", "device"]
 AMOUNT = "amount_usd"
@@ -32,15 +32,8 @@ def category_slots(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> tup
         v = df.select(F.lit(i).alias("col_pos"), F.lit(c).alias("column"), F.col(c).alias("value")) \
             .where(F.col("value").isNotNull()).distinct()
         values = v if values is None else values.unionByName(v)
-    ranked = values.withColumn("rank", F.row_number().over(Window.partitionBy("col_pos").orderBy("value")) - 1)
-    sizes = {r["col_pos"]: r["count"] for r in ranked.groupBy("col_pos").count().collect()}
-    offsets, total = {}, 0
-    for i in range(len(cols)):
-        offsets[i] = total
-        total += sizes.get(i, 0)
-    offset = F.element_at(F.create_map(*[x for i, o in offsets.items() for x in (F.lit(i), F.lit(o))]),
-                          F.col("col_pos"))
-    return ranked.select("column", "value", (offset + F.col("rank")).cast("int").alias("slot")), total
+    ranked = sorted_position(values, ["col_pos", "value"], "slot")
+    return ranked.select("column", "value", F.col("slot").cast("int").alias("slot")), ranked.count()
 
 
 def attach_slots(df: DataFrame, slots: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:

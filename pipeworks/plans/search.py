@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pipeworks.operators import search as X
 from pipeworks.operators.relational import broadcast_if_small
 from pipeworks.plans.common import load, persist_table, run_dir
+from pipeworks.sources.files import read_text_files
 from pipeworks.sources.sinks import write_json
 from pipeworks.sources.tables import table_exists
 
@@ -131,6 +132,11 @@ def build_index(spark: SparkSession, kb: DataFrame, root: str) -> DataFrame:
     return X.index_rows(index.entries("norms"), registry)
 
 
+def index_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Bring the index under ``root`` in line with the text files now in a folder."""
+    return build_index(spark, read_text_files(spark, folder), root)
+
+
 def vector_index_refresh(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the folder, then refresh the index from its later state: the chunks it then has."""
     base = run_dir(spark, "doc-index", out_dir)

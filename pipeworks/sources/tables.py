@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -108,6 +109,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path`` with a known schema, or an empty one before the first write.
+
+    Unlike ``table_exists`` this reads no file to find out.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower: int = 0, upper: int = 0, partitions: int = 1,
               properties: dict | None = None) -> DataFrame:

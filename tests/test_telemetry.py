@@ -68,6 +68,35 @@ def test_incremental_batches_equal_one_batch(spark, sf001, tmp_out):
     assert (totals[0], totals[1]) == (one_row.new_files, one_row.skipped_files)
 
 
+def _files(root):
+    return {str(p) for p in Path(root).rglob("*.parquet")}
+
+
+def test_broken_batch_is_finished_and_small_batches_leave_other_keys_alone(spark, tmp_out, monkeypatch):
+    m1, m2, m3 = (dt.datetime(2025, 1, 1, 0, i) for i in (1, 2, 3))
+    first = [_r("a", m1, i, f"e{i}", "2025-01-01T00:06:00Z", i / 10, f"2025-01-01T{i % 24:02}:00:00Z") for i in range(60)]
+    second = [_r("b", m2, 1, "e5", "2025-01-01T00:07:00Z", 99.0), _r("b", m2, 2, "late", "2025-01-01T00:07:00Z", 7.3)]
+    third = [_r("c", m3, 1, "last", "2025-01-01T00:08:00Z", 8.1), _r("a", m3, 0, "e0", "2025-01-01T00:06:00Z", 1.0)]
+    state = TelemetryState(spark, tmp_out, buckets=16)
+    ingest_batch(state, _rows(spark, first), RUN_AT)
+    before, events = _files(tmp_out), sorted(state.events().collect())
+
+    with monkeypatch.context() as broken:
+        broken.setattr(T, "rollup_cells", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):  # breaks after the events, before the rollups
+            ingest_batch(state, _rows(spark, first + second), RUN_AT)
+    assert sorted(state.events().collect()) == events  # readers still see the last commit
+    ingest_batch(state, _rows(spark, first + second + third), RUN_AT)
+    assert [r.new_files for r in state.commits().orderBy("batch_id").collect()] == [1, 1, 2]
+    got = {r.event_id: r.temperature_c for r in state.events().collect()}
+    assert got == {f"e{i}": i / 10 for i in range(60)} | {"late": 7.3, "last": 8.1}
+    full = T.device_rollup(state.events())
+    assert _same(full, state.rollups()) and state.commits().agg(F.max("rollup_rows")).first()[0] == full.count()
+    data = [p for p in _files(tmp_out) - before if "/rollups/data/" in p]
+    assert before <= _files(tmp_out) and {Path(p).parts[-3] for p in data} == {"update=1", "update=2"}
+    assert len(data) == 2  # both windows are the first of the day: one bucket for each batch
+
+
 def test_changed_file_detection(spark):
     m1, m2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
     df = _rows(spark, [
