@@ -54,9 +54,9 @@ def test_window_edges(spark):
 
 def test_incremental_batches_equal_one_batch(spark, sf001, tmp_out):
     readings = read_table(spark, sf001, "device_readings")
-    one = TelemetryState(spark, f"{tmp_out}/one")
+    one = TelemetryState(spark, f"{tmp_out}/one", buckets=4)
     ingest_batch(one, readings, RUN_AT)
-    many = TelemetryState(spark, f"{tmp_out}/many")
+    many = TelemetryState(spark, f"{tmp_out}/many", buckets=4)
     for cut in ["2025-01-20", "2025-02-10", "2025-03-01", "2026-01-01"]:
         ingest_batch(many, readings.where(F.col("file_modified_at") < F.lit(cut).cast("timestamp")), RUN_AT)
     for a, b in [(one.events(), many.events()), (one.rollups(), many.rollups())]:
