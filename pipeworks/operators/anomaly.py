@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pipeworks.operators.ranking import running_totals, sorted_position
+from pipeworks.operators.timeline import HOUR, trailing_sums
 
 CATEGORY_COLUMNS = ["merchant_id", "country", "payment_method", "device"]
 AMOUNT = "amount_usd"
@@ -275,3 +276,18 @@ def _ship() -> None:
 
 
 _ship()
+
+
+def velocity_features(payments: DataFrame) -> DataFrame:
+    """Per payment, what its merchant did strictly before it: payments of the last hour and
+    seven days, their mean amount, and whether the country is new to the merchant."""
+    rows = payments.select("txn_id", "merchant_id", "txn_ts", "country", "amount_usd")
+    one = F.lit(1).cast("bigint")
+    rows = trailing_sums(rows, "merchant_id", "txn_ts", HOUR, {"payments_1h": one})
+    rows = trailing_sums(rows, "merchant_id", "txn_ts", 7 * 24 * HOUR,
+                         {"payments_7d": one, "_amount_7d": F.col("amount_usd")})
+    first = payments.groupBy("merchant_id", "country").agg(F.min("txn_ts").alias("_first"))
+    return rows.join(first, ["merchant_id", "country"]).select(
+        "txn_id", "merchant_id", "txn_ts", "payments_1h", "payments_7d",
+        F.try_divide("_amount_7d", "payments_7d").alias("mean_amount_7d"),
+        (F.col("txn_ts") == F.col("_first")).alias("new_country"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pipeworks.operators.relational import latest_per_key
+from pipeworks.operators.timeline import from_earlier_slices, from_later_slices
 
 USER_PAYLOAD = "user_id BIGINT, email STRING, country STRING, created_at STRING, is_deleted INT"
 SUBSCRIPTION_PAYLOAD = ("sub_id BIGINT, user_id BIGINT, plan STRING, status STRING, mrr_usd DOUBLE, "
@@ -153,3 +154,34 @@ def mrr_movements(log: DataFrame) -> DataFrame:
             .withColumn("active_subscriptions", F.sum("started").over(so_far))
             .withColumn("opening_mrr", F.lag("closing_mrr", 1, 0.0).over(Window.orderBy("month")))
             .select("month", "opening_mrr", *kinds, "closing_mrr", "active_subscriptions"))
+
+
+def subscription_changes(log: DataFrame) -> DataFrame:
+    """The records that changed what was known of a subscription, at the time they were emitted.
+
+    What is known at a time is the highest ``cdc_id`` emitted by then. A record that comes no
+    earlier than a higher one never shows, and one that repeats the state changes nothing.
+    """
+    emitted = iso_to_utc("emitted_at")
+    p = F.from_json("payload_json", SUBSCRIPTION_PAYLOAD)
+    records = (log.where(F.col("table_name") == "subscriptions")
+               .select("cdc_id", emitted.alias("valid_from"), p.alias("p")).where(F.col("p.sub_id").isNotNull())
+               .select("p.sub_id", "valid_from", F.trunc("valid_from", "month").alias("month"),
+                       F.struct("cdc_id", F.struct("p.user_id", "p.plan", "p.status", "p.mrr_usd").alias("state"))
+                       .alias("record")))
+    records = from_earlier_slices(records, "sub_id", "month", "record", "_earlier")
+    passed = (Window.partitionBy("sub_id", "month").orderBy("valid_from", F.desc("record"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    known = F.greatest("_earlier", F.max("record").over(passed))
+    shows = F.col("_known").isNull() | (F.col("record.cdc_id") > F.col("_known.cdc_id"))
+    same = F.col("_known").isNotNull() & F.col("record.state").eqNullSafe(F.col("_known.state"))
+    return (records.withColumn("_known", known).where(shows & ~same)
+            .select("sub_id", "month", "valid_from", "record.state.*"))
+
+
+def state_periods(changes: DataFrame) -> DataFrame:
+    """Each change with the time of the next one to the same subscription as its end."""
+    later = from_later_slices(changes, "sub_id", "month", "valid_from", "_later")
+    following = F.lead("valid_from").over(Window.partitionBy("sub_id", "month").orderBy("valid_from"))
+    return later.select("sub_id", "valid_from", F.coalesce(following, F.col("_later")).alias("valid_to"),
+                        "user_id", "plan", "status", "mrr_usd")

@@ -162,3 +162,9 @@ def payment_stability_report(spark: SparkSession, table_dir: str, out_dir: str |
     report = persist_table(spark, A.daily_stability(_payments(spark, table_dir)), f"{base}/stability")
     write_json(report, f"{base}/report")
     return report
+
+
+def payment_velocity_features(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each payment described by its merchant's earlier ones, stored as a table."""
+    features = A.velocity_features(_payments(spark, table_dir))
+    return persist_table(spark, features, f"{run_dir(spark, 'payment-velocity', out_dir)}/features")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pipeworks.functions.stats import median_floor
 from pipeworks.operators import cdc as C
-from pipeworks.plans.common import load, run_dir
+from pipeworks.plans.common import load, persist_table, run_dir
 from pipeworks.sources.tables import SCHEMAS, table_path
 from pipeworks.session import use_utc
 from pipeworks.streaming.replication import ReplicationState, replicate_batch, start_replication_stream
@@ -111,3 +111,10 @@ def replica_rows(state: ReplicationState) -> DataFrame:
     return users.unionByName(subs, allowMissingColumns=True).select(
         "table_name", "row_id", F.col("_cdc_id").alias("last_cdc_id"), "user_id", "email", "country", "created_at",
         "is_deleted", "plan", "status", "mrr_usd", "started_at", "ended_at")
+
+
+def subscription_history(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every subscription's state over time, stored as a table."""
+    base = run_dir(spark, "subscription-history", out_dir)
+    changes = persist_table(spark, C.subscription_changes(_log(spark, table_dir)), f"{base}/changes")
+    return persist_table(spark, C.state_periods(changes), f"{base}/history")
