@@ -10,6 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 DAILY_FACT_COLUMNS = ["event_date", "order_id", "customer_id", "amount_usd", "is_refund", "loaded_at"]
 
@@ -148,3 +149,34 @@ def missing_references(rows: DataFrame, column: str, targets: DataFrame, target_
     return counts.select(F.lit(name).alias("reference"), "*",
                          F.try_divide("missing_rows", "checked_rows").alias("missing_rate"),
                          (F.col("missing_rows") == 0).alias("passed"))
+
+
+#: Longer texts are counted by their SHA-256, so that a table's texts aren't shuffled.
+LONG_TEXT = 64
+
+
+def _as_text(field: StructField) -> Column:
+    """A column's value as a text that equals another one only if the values are equal; NaN is NULL."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        return F.when(~F.isnan(c), F.when(c == 0, F.lit("0")).otherwise(c.cast("string")))
+    text = c.cast("string")
+    if isinstance(field.dataType, StringType):
+        return F.when(F.length(text) > LONG_TEXT, F.sha2(text, 256)).otherwise(text)
+    return text
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column: rows, missing values, different values, and rows with the most frequent one.
+
+    One scan covers all columns. Values are counted before they are shuffled, so one that
+    dominates a column costs no more than a rare one.
+    """
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("value")) for f in table.schema])
+    counts = table.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("value").isNotNull()
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(~present, F.col("n"))).alias("null_rows"),
+        F.count("value").alias("distinct_values"), F.max(F.when(present, F.col("n"))).alias("top_value_rows"))
+    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name STRING")
+    return columns.join(found, "column_name", "left").fillna(0)

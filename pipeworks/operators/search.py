@@ -93,29 +93,30 @@ def cosine_top_k(query_postings: DataFrame, chunk_postings: DataFrame, norms: Da
     """Top ``k`` chunks per query by cosine over bucket counts.
 
     Scores come from a join on the bucket (only chunks sharing a bucket with the query
-    score above zero). Every chunk competes, so queries with fewer than ``k`` positive
+    score above zero). Postings are shuffled by chunk first: a task then scores its chunks
+    by itself and passes on its best ones per query, not every pair of query and chunk.
+    Every chunk competes, so queries with fewer than ``k`` positive
     hits are filled with zero-score chunks in (filename, chunk_index) order; the first
     ``k`` chunks of the whole index always contain enough of them. Scores within 1e-12
     tie and fall back to that order.
     """
     qn = query_postings.groupBy("query_id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf")).cast("double")).alias("qn"))
-    dots = (query_postings.withColumnRenamed("tf", "qtf")
-            .join(chunk_postings, "bucket")
+    dots = (chunk_postings.repartition(*CHUNK_KEY)
+            .join(query_postings.withColumnRenamed("tf", "qtf"), "bucket")
             .groupBy("query_id", *CHUNK_KEY).agg(F.sum(F.col("qtf") * F.col("tf")).alias("dot")))
-    scored = (dots.join(qn, "query_id").join(norms, CHUNK_KEY)
+    scored = (dots.join(norms, CHUNK_KEY).join(qn, "query_id")
               .select("query_id", *CHUNK_KEY,
                       (F.col("dot") / ((F.col("qn") + F.lit(1e-9)) * F.col("l2norm"))).alias("score")))
+    query = Window.partitionBy("query_id")
+    # A coarse rank first: it lets each task drop most chunks before they are shuffled by query.
+    coarse = F.rank().over(query.orderBy(F.desc(F.floor(F.col("score") * 1e9))))
+    best = scored.withColumn("_coarse", coarse).where(F.col("_coarse") <= k).drop("_coarse")
     filler = F.array(*[F.struct(F.lit(f).alias("filename"), F.lit(i).cast("int").alias("chunk_index"))
                        for f, i in first_chunks]) if first_chunks else F.array().cast(
         "array<struct<filename:string,chunk_index:int>>")
     zeros = (query_ids.select("query_id", F.explode(filler).alias("c"))
              .select("query_id", "c.filename", "c.chunk_index", F.lit(0.0).alias("score")))
-    candidates = (scored.unionByName(zeros).groupBy("query_id", *CHUNK_KEY)
-                  .agg(F.max("score").alias("score")))
-    query = Window.partitionBy("query_id")
-    # A coarse rank first: it lets each task drop most chunks before they are shuffled by query.
-    coarse = F.rank().over(query.orderBy(F.desc(F.floor(F.col("score") * 1e9))))
-    near = candidates.withColumn("_coarse", coarse).where(F.col("_coarse") <= k).drop("_coarse")
+    near = best.unionByName(zeros).groupBy("query_id", *CHUNK_KEY).agg(F.max("score").alias("score"))
     falling = query.orderBy(F.desc("score"))
     step = (F.lag("score").over(falling) - F.col("score") > TIE).cast("int")
     level = F.sum(F.coalesce("_step", F.lit(0))).over(falling)
@@ -123,3 +124,25 @@ def cosine_top_k(query_postings: DataFrame, chunk_postings: DataFrame, norms: Da
     return (levels.withColumn("rank", F.row_number().over(query.orderBy("_level", *CHUNK_KEY)))
             .where(F.col("rank") <= k).drop("_step", "_level")
             .withColumn("rank", F.col("rank").cast("int")))
+
+
+def passages(hits: DataFrame, step: int = 340) -> DataFrame:
+    """Hits (``query_id``, ``rank``, chunk, ``score``, ``text``) as passages for a language model.
+
+    Hits of a request that follow one another in a file form one passage. A chunk's first
+    ``step`` words are its own and the rest stand in the next chunk too, so all chunks of a
+    passage but its last give only those. Chunks without a shared word with the request are
+    no hits. Passages are numbered by their best hit.
+    """
+    in_file = Window.partitionBy("query_id", "filename").orderBy("chunk_index")
+    run = F.col("chunk_index") - F.row_number().over(in_file)  # the same for chunks that follow one another
+    chunk = F.struct("chunk_index", "text")
+    found = (hits.where("score > 0").withColumn("_run", run).groupBy("query_id", "filename", "_run")
+             .agg(F.min("rank").alias("_best"), F.min("chunk_index").alias("first_chunk"),
+                  F.max("chunk_index").alias("last_chunk"), F.max("score").alias("score"),
+                  F.sort_array(F.collect_list(chunk)).alias("_chunks")))
+    own_words = F.transform("_chunks", lambda c: F.when(c["chunk_index"] == F.col("last_chunk"), c["text"]).otherwise(
+        F.array_join(F.slice(F.split(c["text"], " "), 1, step), " ")))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("_best")).cast("int")
+    return found.select("query_id", rank.alias("passage_rank"), "filename", "first_chunk", "last_chunk", "score",
+                        F.array_join(own_words, " ").alias("text"))

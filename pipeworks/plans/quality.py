@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pipeworks.operators import quality as Q
 from pipeworks.plans.common import load, persist_table, run_dir
 from pipeworks.sources.sinks import write_json
-from pipeworks.sources.tables import read_parquet, table_path
+from pipeworks.sources.tables import SCHEMAS, read_parquet, table_path
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -46,3 +47,13 @@ def duplicate_order_ids(spark: SparkSession, table_dir: str) -> DataFrame:
 def null_customer_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     (facts,) = load(spark, table_dir, "daily_order_facts")
     return Q.null_rows(facts, "customer_id")
+
+
+def warehouse_column_profile(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile of every column of every raw table; also written as JSON."""
+    profiles = [Q.column_profile(table).select(F.lit(name).alias("table_name"), "*")
+                for name, table in zip(SCHEMAS, load(spark, table_dir, *SCHEMAS))]
+    base = run_dir(spark, "column-profile", out_dir)
+    profile = persist_table(spark, reduce(DataFrame.unionByName, profiles), f"{base}/profile")
+    write_json(profile.orderBy("table_name", "column_name"), f"{base}/report")
+    return profile

@@ -152,7 +152,7 @@ def build_vector_index(spark: SparkSession, table_dir: str, out_dir: str | None
 
 
 def search(spark: SparkSession, kb: DataFrame, requests: DataFrame, work_dir: str, k: int = 5) -> DataFrame:
-    """Top ``k`` chunks per request with 600-character snippets.
+    """Top ``k`` chunks per request with their whole texts.
 
     Chunks and their vectors are stored in ``work_dir``, so each text is split and hashed once.
     """
@@ -167,14 +167,24 @@ def search(spark: SparkSession, kb: DataFrame, requests: DataFrame, work_dir: st
     hits = X.cosine_top_k(q_postings, postings, norms, first, requests.select("query_id"), k)
     hits = broadcast_if_small(hits, BROADCAST_ROWS, rows=n_queries * k)
     return (hits.join(chunks.select(*X.CHUNK_KEY, "text"), X.CHUNK_KEY)
-            .select("query_id", "rank", "filename", "chunk_index", "score",
-                    F.substring("text", 1, 600).alias("snippet")))
+            .select("query_id", "rank", "filename", "chunk_index", "score", "text"))
 
 
 def cosine_search_topk(spark: SparkSession, table_dir: str, out_dir: str | None = None,
                        k: int = 5) -> DataFrame:
+    """Top ``k`` chunks per request with 600-character snippets; also written as JSON."""
     kb, requests = load(spark, table_dir, "kb_docs", "search_requests")
     base = run_dir(spark, "search", out_dir)
-    results = persist_table(spark, search(spark, kb, requests, base, k), f"{base}/results")
+    hits = search(spark, kb, requests, base, k).withColumn("snippet", F.substring("text", 1, 600)).drop("text")
+    results = persist_table(spark, hits, f"{base}/results")
     write_json(results, f"{base}/results_json")
     return results
+
+
+def retrieval_contexts(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The passages that answer each request, as context for a language model; also written as JSON."""
+    kb, requests = load(spark, table_dir, "kb_docs", "search_requests")
+    base = run_dir(spark, "contexts", out_dir)
+    contexts = persist_table(spark, X.passages(search(spark, kb, requests, base)), f"{base}/passages")
+    write_json(contexts, f"{base}/passages_json")
+    return contexts

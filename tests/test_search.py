@@ -140,3 +140,28 @@ def test_scores_closer_than_the_limit_tie(spark):
     query = spark.createDataFrame([(1, 1, 1)], "query_id long, bucket int, tf int")
     hits = X.cosine_top_k(query, postings, norms, [], query.select("query_id"), 3).orderBy("rank").collect()
     assert [h.filename for h in hits] == ["c", "a", "b"]
+
+
+def test_passages_give_shared_words_once(spark, sf001, expected):
+    docs = {f: d["text"].split() for f, d in _latest_docs(sf001).items()}
+    hits = {}
+    for r in search.cosine_search_topk(spark, sf001).collect():
+        if r.score > 0:
+            hits.setdefault(r.query_id, {})[(r.filename, r.chunk_index)] = (r.rank, r.score)
+    want = set()
+    for query, found in hits.items():
+        passages = []
+        for name, i in sorted(found):
+            if (name, i - 1) in found:
+                passages[-1].append((name, i))
+            else:
+                passages.append([(name, i)])
+        passages.sort(key=lambda p: min(found[c][0] for c in p))
+        for rank, p in enumerate(passages, 1):
+            name, first, last = p[0][0], p[0][1], p[-1][1]
+            want.add((query, rank, name, first, last, round(max(found[c][1] for c in p), 9),
+                      " ".join(docs[name][340 * first:340 * last + 400])))
+    rows = search.retrieval_contexts(spark, sf001).collect()
+    got = {(r.query_id, r.passage_rank, r.filename, r.first_chunk, r.last_chunk, round(r.score, 9), r.text) for r in rows}
+    assert got == want and len(rows) == len(want)
+    assert any(r.last_chunk > r.first_chunk for r in rows)
