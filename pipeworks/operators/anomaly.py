@@ -267,17 +267,6 @@ def monitor_row(volume, mean_amount, p99, alerts, min_volume: int = 20_000, max_
     return volume, mean_amount, p99, alerts, rate, violations
 
 
-def _ship() -> None:
-    import sys
-
-    from pipeworks.functions.shipping import ship_with_tasks
-
-    ship_with_tasks(sys.modules[__name__])
-
-
-_ship()
-
-
 def velocity_features(payments: DataFrame) -> DataFrame:
     """Per payment, what its merchant did strictly before it: payments of the last hour and
     seven days, their mean amount, and whether the country is new to the merchant."""
@@ -291,3 +280,14 @@ def velocity_features(payments: DataFrame) -> DataFrame:
         "txn_id", "merchant_id", "txn_ts", "payments_1h", "payments_7d",
         F.try_divide("_amount_7d", "payments_7d").alias("mean_amount_7d"),
         (F.col("txn_ts") == F.col("_first")).alias("new_country"))
+
+
+def _ship() -> None:
+    import sys
+
+    from pipeworks.functions.shipping import ship_with_tasks
+
+    ship_with_tasks(sys.modules[__name__])
+
+
+_ship()
