@@ -1,14 +1,19 @@
 """Document registry, chunking, hashed term vectors and exact cosine top-k search.
 
 Vectors stay sparse as postings (chunk, bucket, tf); a dense 4,096-slot vector per chunk
-is never built. Search joins query postings to chunk postings on the bucket, so the work
-is proportional to shared buckets, not to queries × chunks.
+is never stored. Search scores every request against every chunk, a group of each at a time:
+a task holds one group's counts as a matrix and passes on only the best chunks per request.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from pipeworks.functions.shipping import ship_with_tasks
 from pipeworks.functions.text import DIM, token_bucket, tokens, words
 from pipeworks.operators.relational import latest_per_key
 
@@ -86,31 +91,85 @@ def index_rows(norms: DataFrame, registry: DataFrame) -> DataFrame:
 
 #: Scores that follow each other this closely tie.
 TIE = 1e-12
+#: A run of ties spans less than this.
+TIED_RUN = 1e-9
+#: Chunks and requests that a task compares at once: a matrix of 64 MB, whatever the tables hold.
+CHUNKS_AT_ONCE, QUERIES_AT_ONCE = 2048, 16384
+
+
+def _ends(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's postings begin and end in the flattened list, and its buckets and counts."""
+    lists = lists.combine_chunks()
+    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+    flat = lists.flatten()
+    return ends, flat.field("bucket").to_numpy(), flat.field("tf").to_numpy().astype(np.float64)
+
+
+def best_of_group(k: int):
+    """A function that scores a group of chunks for a group of queries and keeps the best.
+
+    Of chunks with the same score only the first ``k`` can be among the best, and none that
+    lies further than a run of ties below the ``k``-th score.
+    """
+    def best(chunks: pa.Table, queries: pa.Table) -> pa.Table:
+        chunks = chunks.sort_by([("filename", "ascending"), ("chunk_index", "ascending")])
+        ends, bucket, tf = _ends(chunks["terms"])
+        counts = np.zeros((DIM, len(chunks)))
+        np.add.at(counts, (bucket, np.repeat(np.arange(len(chunks)), np.diff(ends))), tf)
+        norms = chunks["l2norm"].to_numpy()
+        ends, bucket, tf = _ends(queries["terms"])
+        places, scores, found = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(len(queries), np.int64)
+        for q in range(len(queries)):
+            weights = tf[ends[q]:ends[q + 1]]
+            dot = weights @ counts[bucket[ends[q]:ends[q + 1]]]
+            score = dot / ((np.sqrt(weights @ weights) + 1e-9) * norms)
+            least = np.partition(score, -k)[-k] - TIED_RUN if len(score) > k else 0.0
+            near = np.flatnonzero((score >= least) & (score > 0))
+            if len(near) > k:
+                near = near[np.argsort(-score[near], kind="stable")]
+                at = np.arange(len(near))
+                new = np.append(True, np.diff(score[near]) != 0)
+                near = near[at - np.maximum.accumulate(np.where(new, at, 0)) < k]
+            places.append(near)
+            scores.append(score[near])
+            found[q] = len(near)
+        at = np.concatenate(places)
+        return pa.table({
+            "query_id": queries["query_id"].take(pa.array(np.repeat(np.arange(len(queries)), found))),
+            "filename": chunks["filename"].take(pa.array(at)), "chunk_index": chunks["chunk_index"].take(pa.array(at)),
+            "score": np.concatenate(scores)})
+
+    return best
+
+
+def _grouped(rows: DataFrame, key: list[str], at_once: int) -> tuple[DataFrame, int]:
+    """``rows`` dealt by key into groups of about ``at_once``, and the number of groups."""
+    groups = -(-rows.count() // at_once) or 1
+    return rows.withColumn("group", F.pmod(F.xxhash64(*key), F.lit(groups)).cast("int")), groups
 
 
 def cosine_top_k(query_postings: DataFrame, chunk_postings: DataFrame, norms: DataFrame,
                  first_chunks: list[tuple[str, int]], query_ids: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` chunks per query by cosine over bucket counts.
 
-    Scores come from a join on the bucket (only chunks sharing a bucket with the query
-    score above zero). Postings are shuffled by chunk first: a task then scores its chunks
-    by itself and passes on its best ones per query, not every pair of query and chunk.
+    Chunks and queries are dealt into groups of a fixed size, and a task scores one group of
+    each. It passes on its best chunks per query, not every pair of query and chunk.
     Every chunk competes, so queries with fewer than ``k`` positive
     hits are filled with zero-score chunks in (filename, chunk_index) order; the first
     ``k`` chunks of the whole index always contain enough of them. Scores within 1e-12
     tie and fall back to that order.
     """
-    qn = query_postings.groupBy("query_id").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf")).cast("double")).alias("qn"))
-    dots = (chunk_postings.repartition(*CHUNK_KEY)
-            .join(query_postings.withColumnRenamed("tf", "qtf"), "bucket")
-            .groupBy("query_id", *CHUNK_KEY).agg(F.sum(F.col("qtf") * F.col("tf")).alias("dot")))
-    scored = (dots.join(norms, CHUNK_KEY).join(qn, "query_id")
-              .select("query_id", *CHUNK_KEY,
-                      (F.col("dot") / ((F.col("qn") + F.lit(1e-9)) * F.col("l2norm"))).alias("score")))
+    posting = F.struct(F.col("bucket").cast("int").alias("bucket"), F.col("tf").cast("bigint").alias("tf"))
+    terms = F.collect_list(posting).alias("terms")
+    vectors = chunk_postings.groupBy(*CHUNK_KEY).agg(terms).join(norms, CHUNK_KEY)
+    vectors, chunk_groups = _grouped(vectors, CHUNK_KEY, CHUNKS_AT_ONCE)
+    queries, query_groups = _grouped(query_postings.groupBy("query_id").agg(terms), ["query_id"], QUERIES_AT_ONCE)
+    vectors = vectors.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(query_groups - 1))))
+    queries = queries.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(chunk_groups - 1))))
+    types = {f.name: f.dataType.simpleString() for f in [*vectors.schema, *queries.schema]}
+    best = (vectors.groupBy("group", "with").cogroup(queries.groupBy("with", "group")).applyInArrow(
+        best_of_group(k), ", ".join(f"{c} {types[c]}" for c in ["query_id", *CHUNK_KEY]) + ", score double"))
     query = Window.partitionBy("query_id")
-    # A coarse rank first: it lets each task drop most chunks before they are shuffled by query.
-    coarse = F.rank().over(query.orderBy(F.desc(F.floor(F.col("score") * 1e9))))
-    best = scored.withColumn("_coarse", coarse).where(F.col("_coarse") <= k).drop("_coarse")
     filler = F.array(*[F.struct(F.lit(f).alias("filename"), F.lit(i).cast("int").alias("chunk_index"))
                        for f, i in first_chunks]) if first_chunks else F.array().cast(
         "array<struct<filename:string,chunk_index:int>>")
@@ -146,3 +205,6 @@ def passages(hits: DataFrame, step: int = 340) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("_best")).cast("int")
     return found.select("query_id", rank.alias("passage_rank"), "filename", "first_chunk", "last_chunk", "score",
                         F.array_join(own_words, " ").alias("text"))
+
+
+ship_with_tasks(sys.modules[__name__])

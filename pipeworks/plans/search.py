@@ -161,7 +161,6 @@ def search(spark: SparkSession, kb: DataFrame, requests: DataFrame, work_dir: st
     norms = X.chunk_norms(chunks, postings)
     q_postings = X.term_postings(requests.withColumnRenamed("query_text", "text"), ["query_id"])
     n_queries = requests.count()
-    q_postings = broadcast_if_small(q_postings, BROADCAST_ROWS)
     first = [(r.filename, r.chunk_index)
              for r in chunks.select(*X.CHUNK_KEY).orderBy(*X.CHUNK_KEY).limit(k).collect()]
     hits = X.cosine_top_k(q_postings, postings, norms, first, requests.select("query_id"), k)

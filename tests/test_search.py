@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -142,6 +143,30 @@ def test_scores_closer_than_the_limit_tie(spark):
     assert [h.filename for h in hits] == ["c", "a", "b"]
 
 
+def test_groups_of_chunks_and_requests_give_the_ranks_of_one_group(spark, monkeypatch):
+    """Many equal chunks, more than one group of each side, and fewer rows passed on than pairs scored."""
+    chunks = [(f"f{i:03}", 0, [(1, 1 + i % 3), (2, 1), (5 + i % 7, 2)]) for i in range(120)]
+    queries = [(q, [(1, 1), (5 + q % 8, 1)]) for q in range(30)]
+    postings = spark.createDataFrame([(f, c, b, t) for f, c, terms in chunks for b, t in terms],
+                                     "filename string, chunk_index int, bucket int, tf long")
+    norms = spark.createDataFrame([(f, c, math.sqrt(sum(t * t for _, t in terms)) + 1e-9) for f, c, terms in chunks],
+                                  "filename string, chunk_index int, l2norm double")
+    asked = spark.createDataFrame([(q, b, t) for q, terms in queries for b, t in terms], "query_id long, bucket int, tf long")
+    monkeypatch.setattr(X, "CHUNKS_AT_ONCE", 25)
+    monkeypatch.setattr(X, "QUERIES_AT_ONCE", 8)
+    hits = X.cosine_top_k(asked, postings, norms, [], asked.select("query_id").distinct(), 5).collect()
+    got = {(h.query_id, h["rank"]): h.filename for h in hits}
+    for q, wanted in queries:
+        weights = dict(wanted)
+        scored = sorted((-round(sum(weights.get(b, 0) * t for b, t in terms) / math.sqrt(sum(t * t for _, t in terms)), 9), f)
+                        for f, _, terms in chunks)
+        assert [got[q, r] for r in range(1, 6)] == [f for _, f in scored[:5]]
+    few = X.best_of_group(5)(pa.table({"filename": [f for f, *_ in chunks], "chunk_index": [0] * 120, "l2norm": [1.0] * 120,
+                                       "terms": [[{"bucket": 1, "tf": 1}]] * 120}),
+                             pa.table({"query_id": [1], "terms": [[{"bucket": 1, "tf": 1}]]}))
+    assert few["filename"].to_pylist() == [f"f{i:03}" for i in range(5)]
+
+
 def test_passages_give_shared_words_once(spark, sf001, expected):
     docs = {f: d["text"].split() for f, d in _latest_docs(sf001).items()}
     hits = {}
