@@ -158,3 +158,15 @@ def test_small_batch_rewrites_its_own_key_range(spark, tmp_out, monkeypatch):
     assert readings == {f"e{i}": float(i) for i in range(60)} | {"e5": 50.0}
     (cell,) = landed.rollups().collect()
     assert cell.event_count == 60 and cell.avg_temp_c == pytest.approx(sum(readings.values()) / 60)
+
+
+def test_backlog_of_many_batches_rewrites_the_tables_once(spark, tmp_out):
+    times = [dt.datetime(2025, 1, 1, 0, i, 0, 123456) for i in range(6)]
+    land_files(_rows(spark, [_r("a", m, 1, e, "2025-01-01T00:06:00Z", float(i))
+                             for i, m in enumerate(times) for e in ("same", f"e{i}")]), f"{tmp_out}/landing")
+    landed = LandedTelemetry(spark, f"{tmp_out}/landing", f"{tmp_out}/state", key_ranges=4)
+    landed.ingest(files_per_batch=2)
+    got = {r.event_id: (r.temperature_c, r.file_modified_at) for r in landed.events().collect()}
+    assert got == {f"e{i}": (float(i), m) for i, m in enumerate(times)} | {"same": (0.0, times[0])}
+    updates = [spark.read.parquet(f"{tmp_out}/state/{name}/updates").count() for name in ("events", "rollups")]
+    assert updates == [1, 1]
