@@ -13,10 +13,13 @@ similarity, computed from the whole texts, is 0.8 or more; linked documents form
 3. In a meeting of up to ``SMALL_MEETING`` documents all are candidates for each other. In a
    larger one each is a candidate for the first, and the meeting is split by further
    samples into meetings of more similar documents, until they are small or the samples
-   are used up. So the number of candidates stays in proportion to the documents.
+   are used up. So the number of these candidates stays in proportion to the documents.
 4. Candidates whose sketches agree too rarely for similar texts are dropped. Whole texts are
    compared in two steps: each document with its most similar candidate, then all
    candidates that are still in different classes.
+5. In larger meetings this can miss links. So there the sketches of all documents that are
+   still in different classes are compared, a block of each side at a time, and the whole
+   texts of those that agree often enough.
 
 Equal texts are compared once. Texts without a word (null and empty ones too) match
 nothing. Rows with a null ``doc_id`` are left out; rows that share one are one document.
@@ -29,6 +32,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +48,10 @@ LEAST_AGREEMENT = 37
 SMALL_MEETING = 16
 #: Sketch bytes that split a large meeting, in turn.
 FURTHER_SAMPLES = (8, 16, 32)
+#: Documents of a large meeting whose sketches a task compares with as many others at once.
+BLOCK = 512
+#: Pairs of a batch from which on a document's shingles are kept for the next pair.
+HASHED_ONCE_FROM = 4
 FREQUENCY_BITS = 16
 #: Of the mean weight. A family of copies that holds much of the corpus makes its own
 #: shingles frequent; below this they would count for less than the edits between copies.
@@ -154,38 +162,57 @@ def agreement(a: Column, b: Column) -> Column:
     return count(a, b)
 
 
-def weighted_jaccard(idf: np.ndarray, a: Column, b: Column) -> Column:
-    """The exact similarity of two texts: summed smaller weights over summed larger ones."""
+def weighted_jaccard(idf: np.ndarray, a: Column, b: Column, text_a: Column, text_b: Column) -> Column:
+    """The exact similarity of documents ``a`` and ``b``: summed smaller weights over summed larger ones."""
 
-    @F.arrow_udf("double")
-    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        def sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for piece in slices(texts):
-                runs, bounds = shingle_hashes(*word_hashes(piece), SHINGLE_WORDS)
-                for i in range(len(piece)):
-                    yield weighted_shingles(runs[bounds[i] : bounds[i + 1]], idf)
+    def sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for piece in slices(texts):
+            runs, bounds = shingle_hashes(*word_hashes(piece), SHINGLE_WORDS)
+            for i in range(len(piece)):
+                yield weighted_shingles(runs[bounds[i] : bounds[i + 1]], idf)
+
+    def each(docs: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sets of all rows; a document that stands in many rows is hashed once."""
+        _, first, code, count = np.unique(docs.to_numpy(), return_index=True, return_inverse=True, return_counts=True)
+        often = np.flatnonzero(count >= HASHED_ONCE_FROM)
+        known = dict(zip(often.tolist(), sets(texts.take(pa.array(first[often]))), strict=True))
+        at = 0
+        for piece in slices(texts):
+            codes = code[at : at + len(piece)]
+            others = sets(piece.filter(pa.array(count[codes] < HASHED_ONCE_FROM)))
+            yield from (known[c] if c in known else next(others) for c in codes.tolist())
+            at += len(piece)
 
+    @F.arrow_udf("double")
+    def similarity(a: pa.Array, b: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for (x, wx), (y, wy) in zip(sets(left), sets(right), strict=True):
-            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-            shared = np.minimum(wx[i], wy[j]).sum()
+        for (x, wx), (y, wy) in zip(each(a, left), each(b, right), strict=True):
+            at = np.searchsorted(x, y)
+            at[at == len(x)] = 0
+            same = np.flatnonzero(x[at] == y) if len(x) else at[:0]
+            shared = np.minimum(wx[at[same]], wy[same]).sum()
             total = wx.sum() + wy.sum() - shared
             out.append(float(shared / total) if total else 0.0)
         return pa.array(out, pa.float64())
 
-    return similarity(a, b)
+    return similarity(a, b, text_a, text_b)
 
 
-def _candidates(different: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents that meet, from ``different`` (doc, sketch)."""
+def _candidates(different: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of documents that meet, from ``different`` (doc, sketch), and the large meetings.
+
+    Not all pairs of a large meeting (band, key, doc) are among those returned.
+    """
     met = different.select("doc", F.posexplode(band_keys(F.col("sketch"))).alias("band", "key"))
-    pairs, place = [], ["band", "key"]
+    pairs, place, crowded = [], ["band", "key"], None
     for size in (*FURTHER_SAMPLES, None):
         groups = met.groupBy(place).agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
         met = stored(met.join(groups, place), "meetings")
         small = met.where(F.col("n") <= SMALL_MEETING).groupBy(place).agg(F.collect_list("doc").alias("docs"))
         small = small.select("docs", F.explode("docs").alias("a")).select("a", F.explode("docs").alias("b")).where("a < b")
         large = met.where(F.col("n") > SMALL_MEETING)
+        if crowded is None:
+            crowded = large.select(*place, "doc")
         pairs += [small, large.where("doc <> first").select(F.col("first").alias("a"), F.col("doc").alias("b"))]
         if size is None or large.isEmpty():
             break
@@ -195,7 +222,44 @@ def _candidates(different: DataFrame) -> DataFrame:
     pairs = stored(reduce(DataFrame.union, pairs).distinct(), "met")
     left, right = different.toDF("a", "sketch_a"), different.toDF("b", "sketch_b")
     agreed = agreement(F.col("sketch_a"), F.col("sketch_b")).alias("agreed")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", agreed).where(F.col("agreed") >= LEAST_AGREEMENT)
+    pairs = pairs.join(left, "a").join(right, "b").select("a", "b", agreed)
+    return pairs.where(F.col("agreed") >= LEAST_AGREEMENT), crowded
+
+
+def _agreeing(block: pa.Table) -> pa.Table:
+    """Pairs (a, b) of an outside document and any other whose classes differ and sketches agree often enough."""
+    sides = block.filter(block["outside"]), block.filter(pc.invert(block["outside"]))
+    x, y = (np.frombuffer(b"".join(s["sketch"].to_pylist()), np.uint8).reshape(-1, SAMPLES).T.copy() for s in sides)
+    agreed = np.zeros((x.shape[1], y.shape[1]), np.uint8)
+    for ours, theirs in zip(x, y, strict=True):
+        agreed += ours[:, None] == theirs
+    outer, every = (side.take(pa.array(at)) for side, at in zip(sides, np.nonzero(agreed >= LEAST_AGREEMENT), strict=True))
+    pairs = pa.table({"a": outer["doc"], "b": every["doc"]})
+    return pairs.filter(pc.not_equal(outer["class"], every["class"]))
+
+
+def _still_apart(crowded: DataFrame, different: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs (a, b) of large meetings that are in different ``classes`` (doc, class) and may be similar.
+
+    Of two such documents at least one is outside the largest class of their meeting, so only
+    those outside are compared with all. Both sides are dealt into blocks of a fixed size.
+    """
+    place = ["band", "key"]
+    met = crowded.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+    sizes = met.groupBy(*place, "class").agg(F.count("*").alias("n")).groupBy(place)
+    sizes = sizes.agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    blocks, outer = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("most")) / BLOCK)
+    sizes = sizes.where("all > most").select(*place, "main", blocks.alias("blocks"), outer.alias("outer"))
+    met = stored(met.join(sizes, place).join(different, "doc"), "apart")
+
+    def dealt(rows: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("doc"), own)).withColumn("outside", F.lit(outside))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+
+    both = dealt(met.where("class <> main"), "outer", "blocks", True).unionByName(dealt(met, "blocks", "outer", False))
+    kind = different.schema["doc"].dataType.simpleString()
+    pairs = both.groupBy(*place, "outer", "blocks").applyInArrow(_agreeing, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -209,7 +273,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = stored(texts.select("doc_id", *keys, text_sketch(idf, F.col("text")).alias("sketch")), "sketches")
     different = signed.where("sketch IS NOT NULL").groupBy("key1", "key2")
     different = stored(different.agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")), "texts")
-    candidates = stored(_candidates(different.select("doc", "sketch")), "candidates")
+    candidates, crowded = _candidates(different.select("doc", "sketch"))
+    candidates = stored(candidates, "candidates")
 
     both = candidates.union(candidates.select("b", "a", "agreed")).toDF("doc", "other", "agreed")
     nearest = both.groupBy("doc").agg(F.max_by("other", F.struct("agreed", -F.col("other"))).alias("other"))
@@ -221,6 +286,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = apart.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
     links = links.union(_matching(texts, apart.join(nearest, ["a", "b"], "left_anti"), idf))
     classes = connected_components(links).toDF("doc", "class")
+    if not crowded.isEmpty():
+        classes = stored(classes, "classes")
+        apart = _still_apart(crowded, different.select("doc", "sketch"), classes)
+        links = links.union(_matching(texts, apart.join(candidates, ["a", "b"], "left_anti"), idf))
+        classes = connected_components(links).toDF("doc", "class")
 
     same = different.select("key1", "key2", "doc").join(classes, "doc", "left")
     same = same.select("key1", "key2", F.coalesce("class", "doc").alias("class"), F.lit(True).alias("worded"))
@@ -235,7 +305,7 @@ def _matching(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFrame:
     needed = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "needed")
     needed = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
     both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
-    similar = weighted_jaccard(idf, F.col("text_a"), F.col("text_b")) >= SIMILARITY
+    similar = weighted_jaccard(idf, *map(F.col, ("a", "b", "text_a", "text_b"))) >= SIMILARITY
     return stored(both.select("a", "b", similar.alias("similar")).where("similar").select("a", "b"), "matches")
 
 

@@ -64,6 +64,19 @@ def test_chain_of_revisions_that_meet_once_is_one_class(spark, monkeypatch):
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == [0] * 14 + [14]
 
 
+def test_long_chain_of_revisions_in_a_large_meeting_is_one_class(spark, monkeypatch):
+    """Only neighbours in the chain are similar, and few of them share further samples."""
+    monkeypatch.setattr(minhash, "band_keys", lambda sketch: F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(minhash, "BLOCK", 9)
+    words, chain = prose(5, 200).split(), []
+    for i in range(45):
+        for j in (3, 7, 10):
+            words[14 * (i % 14) + j] = f"edit{i}"
+        chain.append(" ".join(words))
+    found = minhash.near_duplicates(docs(spark, [*chain, *(prose(100 + i, 200) for i in range(20))]))
+    assert [r.class_id for r in found.orderBy("doc_id").collect()] == [0] * 45 + list(range(45, 65))
+
+
 def test_one_of_each_keeps_columns_and_one_of_repeated_rows(spark):
     rows = docs(spark, [prose(6, 50), prose(6, 50), prose(7, 50)])
     kept = minhash.one_of_each(rows.union(rows))
