@@ -53,10 +53,12 @@ def chunk_documents(docs: DataFrame, size: int = 400, overlap: int = 60) -> Data
 
     Every start below the word count opens a chunk, so the tail chunk is emitted even
     when the previous one covers it; empty text has no chunk. Chunk texts are built
-    inside the array before exploding, so the word array is not copied per chunk.
+    inside the array before exploding, so the word array is not copied per chunk. The
+    words are a column of their own: a text is split once, not again for every chunk.
     """
     step = max(1, size - overlap)
-    w = words(F.col("text"))
+    docs = docs.select("filename", words(F.col("text")).alias("_words"))
+    w = F.col("_words")
     n = F.size(w)
     starts = F.when(n > 0, F.sequence(F.lit(0), n - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
     chunks = F.transform(starts, lambda s: F.struct(

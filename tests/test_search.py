@@ -87,6 +87,14 @@ def test_chunk_counts_and_empty_text(spark):
     assert nb.n_words == 4 and nb.text == "a b c d"
 
 
+def test_a_text_is_split_into_words_once(spark, capsys):
+    """Not once per chunk: that would take time with the square of a text's length."""
+    docs = spark.createDataFrame([("long", "w " * 2000)], "filename STRING, text STRING")
+    X.chunk_documents(docs).explain(True)
+    physical = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert physical.count("regexp_extract_all(") == 1
+
+
 def test_rebuild_changes_nothing(spark, sf001, tmp_out):
     first = search.build_vector_index(spark, sf001, tmp_out).collect()
     again = search.build_vector_index(spark, sf001, tmp_out).collect()
