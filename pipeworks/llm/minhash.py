@@ -152,14 +152,18 @@ def band_keys(sketch: Column) -> Column:
 
 
 def agreement(a: Column, b: Column) -> Column:
-    """The number of samples in which two sketches agree."""
+    """The number of samples in which two sketches agree.
+
+    Marked as not deterministic, so that a filter on it stays above the column. Otherwise Spark
+    counts twice, with a second set of Python workers that stay in the executors' memory.
+    """
 
     @F.arrow_udf("int")
     def count(left: pa.Array, right: pa.Array) -> pa.Array:
         x, y = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, SAMPLES) for side in (left, right))
         return pa.array((x == y).sum(axis=1, dtype=np.int32))
 
-    return count(a, b)
+    return count.asNondeterministic()(a, b)
 
 
 def weighted_jaccard(idf: np.ndarray, a: Column, b: Column, text_a: Column, text_b: Column) -> Column:

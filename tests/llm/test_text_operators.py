@@ -77,6 +77,15 @@ def test_long_chain_of_revisions_in_a_large_meeting_is_one_class(spark, monkeypa
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == [0] * 45 + list(range(45, 65))
 
 
+def test_sketches_of_a_pair_are_compared_once(spark, capsys):
+    different = spark.createDataFrame([(i, bytearray(64)) for i in range(3)], "doc LONG, sketch BINARY")
+    pairs, _ = minhash._candidates(different)
+    capsys.readouterr()
+    pairs.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1, 64), (0, 2, 64), (1, 2, 64)]
+
+
 def test_one_of_each_keeps_columns_and_one_of_repeated_rows(spark):
     rows = docs(spark, [prose(6, 50), prose(6, 50), prose(7, 50)])
     kept = minhash.one_of_each(rows.union(rows))
