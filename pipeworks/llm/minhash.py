@@ -17,9 +17,11 @@ similarity, computed from the whole texts, is 0.8 or more; linked documents form
 4. Candidates whose sketches agree too rarely for similar texts are dropped. Whole texts are
    compared in two steps: each document with its most similar candidate, then all
    candidates that are still in different classes.
-5. In larger meetings this can miss links. So there the sketches of all documents that are
-   still in different classes are compared, a block of each side at a time, and the whole
-   texts of those that agree often enough.
+5. In larger meetings this can miss links. So there all documents that are still in
+   different classes are compared, a block of each side at a time: first the sketches, then
+   the whole texts of those that agree often enough. A block returns only which classes
+   belong together. So a family of texts that are alike but not similar enough costs time
+   with the square of its size, but no rows.
 
 Equal texts are compared once. Texts without a word (null and empty ones too) match
 nothing. Rows with a null ``doc_id`` are left out; rows that share one are one document.
@@ -32,7 +34,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +49,10 @@ LEAST_AGREEMENT = 37
 SMALL_MEETING = 16
 #: Sketch bytes that split a large meeting, in turn.
 FURTHER_SAMPLES = (8, 16, 32)
-#: Documents of a large meeting whose sketches a task compares with as many others at once.
+#: Documents of a large meeting that a task compares with as many others at once.
 BLOCK = 512
+#: Text whose shingles are kept while it is compared with a whole block.
+KEPT_BYTES = 1 << 22
 #: Pairs of a batch from which on a document's shingles are kept for the next pair.
 HASHED_ONCE_FROM = 4
 FREQUENCY_BITS = 16
@@ -94,6 +97,14 @@ def weighted_shingles(runs: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np
     return runs, counts * idf[(runs >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
 
 
+def weighted_sets(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``weighted_shingles`` of each text of a column."""
+    for piece in slices(texts):
+        runs, bounds = shingle_hashes(*word_hashes(piece), SHINGLE_WORDS)
+        for i in range(len(piece)):
+            yield weighted_shingles(runs[bounds[i] : bounds[i + 1]], idf)
+
+
 def _draw_tables() -> tuple[np.ndarray, ...]:
     """The random numbers of the sampling scheme, one set for each of ``2**DRAW_BITS`` draws."""
     random = np.random.default_rng(SEED)
@@ -169,21 +180,15 @@ def agreement(a: Column, b: Column) -> Column:
 def weighted_jaccard(idf: np.ndarray, a: Column, b: Column, text_a: Column, text_b: Column) -> Column:
     """The exact similarity of documents ``a`` and ``b``: summed smaller weights over summed larger ones."""
 
-    def sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for piece in slices(texts):
-            runs, bounds = shingle_hashes(*word_hashes(piece), SHINGLE_WORDS)
-            for i in range(len(piece)):
-                yield weighted_shingles(runs[bounds[i] : bounds[i + 1]], idf)
-
     def each(docs: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The sets of all rows; a document that stands in many rows is hashed once."""
         _, first, code, count = np.unique(docs.to_numpy(), return_index=True, return_inverse=True, return_counts=True)
         often = np.flatnonzero(count >= HASHED_ONCE_FROM)
-        known = dict(zip(often.tolist(), sets(texts.take(pa.array(first[often]))), strict=True))
+        known = dict(zip(often.tolist(), weighted_sets(texts.take(pa.array(first[often])), idf), strict=True))
         at = 0
         for piece in slices(texts):
             codes = code[at : at + len(piece)]
-            others = sets(piece.filter(pa.array(count[codes] < HASHED_ONCE_FROM)))
+            others = weighted_sets(piece.filter(pa.array(count[codes] < HASHED_ONCE_FROM)), idf)
             yield from (known[c] if c in known else next(others) for c in codes.tolist())
             at += len(piece)
 
@@ -230,23 +235,58 @@ def _candidates(different: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.where(F.col("agreed") >= LEAST_AGREEMENT), crowded
 
 
-def _agreeing(block: pa.Table) -> pa.Table:
-    """Pairs (a, b) of an outside document and any other whose classes differ and sketches agree often enough."""
-    sides = block.filter(block["outside"]), block.filter(pc.invert(block["outside"]))
-    x, y = (np.frombuffer(b"".join(s["sketch"].to_pylist()), np.uint8).reshape(-1, SAMPLES).T.copy() for s in sides)
-    agreed = np.zeros((x.shape[1], y.shape[1]), np.uint8)
-    for ours, theirs in zip(x, y, strict=True):
-        agreed += ours[:, None] == theirs
-    outer, every = (side.take(pa.array(at)) for side, at in zip(sides, np.nonzero(agreed >= LEAST_AGREEMENT), strict=True))
-    pairs = pa.table({"a": outer["doc"], "b": every["doc"]})
-    return pairs.filter(pc.not_equal(outer["class"], every["class"]))
-
-
-def _still_apart(crowded: DataFrame, different: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs (a, b) of large meetings that are in different ``classes`` (doc, class) and may be similar.
-
-    Of two such documents at least one is outside the largest class of their meeting, so only
-    those outside are compared with all. Both sides are dealt into blocks of a fixed size.
+def _similar(ours: pa.Array, theirs: pa.Array, idf: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each text of ``ours`` and piece of ``theirs``: its place, the piece's, and which texts there are similar."""
+    done = 0
+    for kept in slices(ours, KEPT_BYTES):
+        sets, start = list(weighted_sets(kept, idf)), 0
+        for piece in slices(theirs):
+            others = list(weighted_sets(piece, idf))
+            runs, at = np.unique(np.concatenate([x for x, _ in others]), return_inverse=True)
+            weights = np.concatenate([w for _, w in others])
+            text, n = np.repeat(np.arange(len(others)), [len(x) for x, _ in others]), len(others)
+            sizes, mine = np.bincount(text, weights, n), np.zeros(len(runs))
+            for i, (x, w) in enumerate(sets, done):
+                place = np.searchsorted(runs, x)
+                place[place == len(runs)] = 0
+                same = np.flatnonzero(runs[place] == x) if len(runs) else place[:0]
+                place = place[same]
+                mine[place] = w[same]
+                shared = np.bincount(text, np.minimum(mine[at], weights), n)
+                mine[place] = 0
+                yield i, start, (shared > 0) & (shared >= SIMILARITY * (w.sum() + sizes - shared))
+            start += len(piece)
+        done += len(kept)
+
+
+def _linked_classes(block: pa.Table, idf: np.ndarray) -> pa.Table:
+    """Pairs (a, b) of different classes that hold an outside document and any other that are similar."""
+    classes = block["class"].combine_chunks().dictionary_encode()
+    code, outside = classes.indices.to_numpy(), block["outside"].to_numpy()
+    sketch = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
+    ours, theirs = np.flatnonzero(outside), np.flatnonzero(~outside)
+    agreed = np.zeros((len(ours), len(theirs)), np.uint8)
+    for x, y in zip(sketch[ours].T.copy(), sketch[theirs].T.copy(), strict=True):
+        agreed += x[:, None] == y
+    unsettled = (agreed >= LEAST_AGREEMENT) & (code[ours][:, None] != code[theirs])
+    rows, columns = np.flatnonzero(unsettled.any(axis=1)), np.flatnonzero(unsettled.any(axis=0))
+    unsettled, ours, theirs = unsettled[np.ix_(rows, columns)], ours[rows], theirs[columns]
+    found, text = set(), block["text"].combine_chunks()
+    for i, start, similar in _similar(text.take(pa.array(ours)), text.take(pa.array(theirs)), idf):
+        linked = start + np.flatnonzero(similar & unsettled[i, start : start + len(similar)])
+        found.update((code[ours[i]], c) for c in code[theirs[linked]])
+    a, b = (pa.array([pair[side] for pair in found], pa.int32()) for side in (0, 1))
+    return pa.table({"a": classes.dictionary.take(a), "b": classes.dictionary.take(b)})
+
+
+def _still_apart(
+    crowded: DataFrame, different: DataFrame, classes: DataFrame, texts: DataFrame, idf: np.ndarray
+) -> DataFrame:
+    """Pairs (a, b) of ``classes`` (doc, class) that similar documents of large meetings link.
+
+    Of two documents in different classes at least one is outside the largest class of their
+    meeting, so only those outside are compared with all. Both sides are dealt into blocks of
+    a fixed size.
     """
     place = ["band", "key"]
     met = crowded.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
@@ -261,9 +301,14 @@ def _still_apart(crowded: DataFrame, different: DataFrame, classes: DataFrame) -
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
 
     both = dealt(met.where("class <> main"), "outer", "blocks", True).unionByName(dealt(met, "blocks", "outer", False))
+    both = both.join(_texts_of(texts, met.select("doc")).toDF("doc", "text"), "doc")
+    both = both.select(*place, "outer", "blocks", "outside", "class", "sketch", "text")
     kind = different.schema["doc"].dataType.simpleString()
-    pairs = both.groupBy(*place, "outer", "blocks").applyInArrow(_agreeing, f"a {kind}, b {kind}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def linked(block: pa.Table) -> pa.Table:
+        return _linked_classes(block, idf)
+
+    return stored(both.groupBy(*place, "outer", "blocks").applyInArrow(linked, f"a {kind}, b {kind}").distinct(), "linked")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -292,8 +337,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = connected_components(links).toDF("doc", "class")
     if not crowded.isEmpty():
         classes = stored(classes, "classes")
-        apart = _still_apart(crowded, different.select("doc", "sketch"), classes)
-        links = links.union(_matching(texts, apart.join(candidates, ["a", "b"], "left_anti"), idf))
+        links = links.union(_still_apart(crowded, different.select("doc", "sketch"), classes, texts, idf))
         classes = connected_components(links).toDF("doc", "class")
 
     same = different.select("key1", "key2", "doc").join(classes, "doc", "left")
@@ -303,11 +347,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return out.groupBy("doc_id").agg(F.min(F.coalesce("class", "doc_id")).alias("class_id"))
 
 
+def _texts_of(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """One row (doc_id, text) for each document of a one-column frame."""
+    needed = stored(docs.distinct().toDF("doc_id"), "needed")
+    return stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
+
+
 def _matching(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole texts are similar enough."""
     pairs = stored(pairs, "pairs")
-    needed = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "needed")
-    needed = stored(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
+    needed = _texts_of(texts, pairs.select("a").union(pairs.select("b")))
     both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
     similar = weighted_jaccard(idf, *map(F.col, ("a", "b", "text_a", "text_b"))) >= SIMILARITY
     return stored(both.select("a", "b", similar.alias("similar")).where("similar").select("a", "b"), "matches")

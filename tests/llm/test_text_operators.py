@@ -77,6 +77,26 @@ def test_long_chain_of_revisions_in_a_large_meeting_is_one_class(spark, monkeypa
     assert [r.class_id for r in found.orderBy("doc_id").collect()] == [0] * 45 + list(range(45, 65))
 
 
+def test_family_of_texts_that_are_not_similar_enough_makes_no_rows_for_its_pairs(spark, monkeypatch):
+    """Every copy shares two thirds of its words with each other one; only two copies are similar."""
+    rows, stored = {}, minhash.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        rows[name] = max(rows.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(minhash, "band_keys", lambda sketch: F.array(F.lit(1).cast("long")))
+    monkeypatch.setattr(minhash, "BLOCK", 30)
+    monkeypatch.setattr(minhash, "stored", counted)
+    common = prose(30, 160)
+    copies = [f"{common} {prose(200 + i, 34)}" for i in range(80)]
+    copies.append(copies[40] + " " + prose(31, 12))
+    found = minhash.near_duplicates(docs(spark, copies))
+    assert [r.class_id for r in found.orderBy("doc_id").collect()] == [*range(80), 40]
+    assert max(rows.values()) <= 4 * len(copies)
+
+
 def test_sketches_of_a_pair_are_compared_once(spark, capsys):
     different = spark.createDataFrame([(i, bytearray(64)) for i in range(3)], "doc LONG, sketch BINARY")
     pairs, _ = minhash._candidates(different)
